@@ -17,4 +17,6 @@ def hash32(c: str | Column) -> Column:
 def hash64(c: str | Column) -> Column:
     """First 16 hex digits of md5 as a signed 64-bit integer."""
     u = F.conv(F.substring(F.md5(col_(c)), 1, 16), 16, 10).cast("decimal(20,0)")
-    return F.when(u >= F.lit(2**63).cast("decimal(20,0)"), u - F.lit(2**64).cast("decimal(20,0)")).otherwise(u).cast("bigint")
+    half = F.lit(str(2**63)).cast("decimal(20,0)")
+    full = F.lit(str(2**64)).cast("decimal(20,0)")
+    return F.when(u >= half, u - full).otherwise(u).cast("bigint")
