@@ -68,7 +68,7 @@ def allocate(shares: DataFrame, amounts: DataFrame, group_cols: Sequence[str], m
     j = shares.join(fac, on=g, how="inner").filter(F.col("day") <= F.col("_last"))
     return j.select(
         *g, "article_code", "franchise_code", "day", "avg", "prop",
-        F.make_date(F.year("_m"), F.month("_m"), F.col("day")).alias("data_date"),
+        F.date_add(F.col("_m"), F.col("day") - 1).alias("data_date"),
         F.col("_m").alias("month"),
         (F.col("prop") * F.col("_f")).alias(out_col))
 

@@ -25,3 +25,16 @@ def materialize(df: DataFrame) -> DataFrame:
             sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def memoized(method):
+    """Method decorator: compute a DataFrame once per (object, arguments) and materialise it."""
+    def wrapper(self, *args):
+        cache = self.__dict__.setdefault("_memo", {})
+        key = (method.__name__, args)
+        if key not in cache:
+            cache[key] = materialize(method(self, *args))
+        return cache[key]
+    wrapper.__name__ = method.__name__
+    wrapper.__doc__ = method.__doc__
+    return wrapper

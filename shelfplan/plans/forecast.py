@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions import dates as D
 from shelfplan.operators.allocate import allocate, day_counts, day_shares
+from shelfplan.operators.persist import memoized
 from shelfplan.plans.masters import article_master, franchise_master
 from shelfplan.plans.sales import RUN_DATE, daily_sales, monthly_sales_category
 from shelfplan.plans.targets import history_window, share_history
@@ -166,7 +167,7 @@ def allocate_forecast(spark: SparkSession, daily: DataFrame, master: DataFrame,
     alloc = allocate(shares, forecast, ["cat_mch3_code"], "forecast_month", "forecast_value", "forecast_value")
     price = hist.groupBy("article_code", "franchise_code").agg(
         F.avg(F.when(F.col("actual_sales_price") > 0.01, F.col("actual_sales_price"))).alias("_p"),
-        (F.sum("actual_sales_value") / F.sum("actual_sales_qty")).cast("double").alias("_fb"))
+        F.try_divide(F.sum("actual_sales_value").cast("double"), F.sum("actual_sales_qty").cast("double")).alias("_fb"))
     unit = F.coalesce(F.col("_p"), F.when(F.col("_fb") > 0, F.col("_fb")))
     j = alloc.join(price, on=["article_code", "franchise_code"], how="left")
     qty = F.when(unit > 0, F.ceil(F.col("forecast_value") / unit)).otherwise(F.lit(0))
@@ -204,14 +205,21 @@ def spread_adjustments(forecast_rows: DataFrame, master: DataFrame, overrides: D
 # --------------------------------------------------------------------------- queries over a table folder
 
 class ForecastInputs:
+    """Inputs of the forecast jobs of one table folder, each computed once."""
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.t = Tables(spark, base)
 
     @property
     def master(self):
+        return self.article_master()
+
+    @memoized
+    def article_master(self):
         return article_master(self.t.article_extract)
 
+    @memoized
     def daily(self):
         return daily_sales(self.t.sales_extract, self.master)
 
@@ -221,9 +229,11 @@ class ForecastInputs:
     def series(self):
         return monthly_series(self.monthly())
 
+    @memoized
     def category(self):
         return category_forecast(self.series())
 
+    @memoized
     def article(self):
         return allocate_forecast(self.spark, self.daily(), self.master, self.category())
 

@@ -18,7 +18,8 @@ from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
 from shelfplan.plans.forecast import ForecastInputs
 from shelfplan.plans.ingest import accepted_payloads, months_of_supply, service_levels
-from shelfplan.plans.masters import franchise_master, planning_master
+from shelfplan.operators.persist import memoized
+from shelfplan.plans.masters import article_master, franchise_master, planning_master
 from shelfplan.plans.sales import RUN_DATE, daily_sales, match_billing_to_orders, order_counts, sales_orders_article
 from shelfplan.sources.tables import Tables
 
@@ -297,37 +298,60 @@ def manual_min_max(overrides: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- queries over a table folder
 
 class ReplenishInputs:
+    """Inputs of the replenishment jobs of one table folder, each computed once."""
+
     def __init__(self, spark: SparkSession, base: str, run_date=RUN_DATE):
         self.spark = spark
         self.t = Tables(spark, base)
         self.run_date = run_date
 
+    @memoized
+    def article_master(self):
+        return article_master(self.t.article_extract)
+
     @property
     def master(self):
+        return self.planning_master()
+
+    @memoized
+    def planning_master(self):
         return planning_master(self.t)
 
+    @memoized
     def counts(self):
-        from shelfplan.plans.masters import article_master
-        m = article_master(self.t.article_extract)
+        m = self.article_master()
         matched = match_billing_to_orders(self.t.sales_extract, sales_orders_article(self.t.order_extract, m), m)
         return order_counts(matched)
 
+    @memoized
     def daily(self):
-        from shelfplan.plans.masters import article_master
-        return daily_sales(self.t.sales_extract, article_master(self.t.article_extract))
+        return daily_sales(self.t.sales_extract, self.article_master())
 
     @property
     def shops(self):
+        return self.shop_master()
+
+    @memoized
+    def shop_master(self):
         return franchise_master(self.t.tier_caps)
 
+    @memoized
+    def levels(self):
+        return service_levels(self.spark, self.t.payloads)
+
+    @memoized
+    def months_of_supply(self):
+        return months_of_supply(accepted_payloads(self.t.payloads))
+
+    @memoized
     def classes(self, tier: str, run_date=None):
         return abc_tier(self.daily(), self.counts(), self.master, self.shops, tier, run_date or self.run_date)
 
+    @memoized
     def min_max(self, tier: str, run_date=None):
         rd = run_date or self.run_date
-        levels = service_levels(self.spark, self.t.payloads)
-        mos = months_of_supply(accepted_payloads(self.t.payloads)) if tier == "fc" else None
-        return min_max(self.classes(tier, rd), self.shops, levels, mos, tier, class_month(rd))
+        mos = self.months_of_supply() if tier == "fc" else None
+        return min_max(self.classes(tier, rd), self.shops, self.levels(), mos, tier, class_month(rd))
 
 
 def _mm_out(mm: DataFrame, tier: str) -> DataFrame:

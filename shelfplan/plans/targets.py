@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
 from shelfplan.operators.allocate import allocate, day_counts, day_shares, weekly
+from shelfplan.operators.persist import memoized
 from shelfplan.plans.masters import article_master, franchise_master
 from shelfplan.plans.sales import RUN_DATE, daily_sales
 from shelfplan.sources.tables import Tables
@@ -108,7 +109,7 @@ def allocate_new_shop_target(spark: SparkSession, daily: DataFrame, master: Data
                     on="cat_mch3_code", how="inner").filter(F.col("day") <= F.col("_last"))
     daily_alloc = j.select(
         "article_code", "franchise_code",
-        F.make_date(F.year("start_of_month"), F.month("start_of_month"), F.col("day")).alias("data_date"),
+        F.date_add(F.col("start_of_month"), F.col("day") - 1).alias("data_date"),
         F.col("start_of_month").alias("month"), (F.col("prop") * F.col("_f")).alias("sales_target_value"))
     return weekly(daily_alloc, "sales_target_value", "start_of_week", "start_of_month").select(
         "article_code", "franchise_code", "start_of_week", "start_of_month", "sales_target_value")
@@ -117,14 +118,21 @@ def allocate_new_shop_target(spark: SparkSession, daily: DataFrame, master: Data
 # --------------------------------------------------------------------------- queries over a table folder
 
 class TargetInputs:
+    """Inputs of the target jobs of one table folder, each computed once."""
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.t = Tables(spark, base)
 
     @property
     def master(self):
+        return self.article_master()
+
+    @memoized
+    def article_master(self):
         return article_master(self.t.article_extract)
 
+    @memoized
     def daily(self):
         return daily_sales(self.t.sales_extract, self.master)
 
