@@ -126,7 +126,9 @@ BACKTEST_SCHEMA = "cat_mch3_code string, model string, mae double, model_rank in
 def _forecast_group(pdf: pd.DataFrame, horizon: int, test: int, top: int) -> pd.DataFrame:
     pdf = pdf.sort_values("start_of_month")
     if len(pdf) < test + 3:
-        return pd.DataFrame({"cat_mch3_code": [], "forecast_month": [], "forecast_value": []})
+        return pd.DataFrame({"cat_mch3_code": pd.Series([], dtype=object),
+                             "forecast_month": pd.Series([], dtype=object),
+                             "forecast_value": pd.Series([], dtype=float)})
     preds, _, _ = forecast_series(pdf["y"].to_numpy(dtype=float), horizon, test, top)
     last = pd.Timestamp(pdf["start_of_month"].iloc[-1])
     months = [(last + pd.DateOffset(months=k + 1)).date() for k in range(horizon)]
@@ -137,7 +139,9 @@ def _forecast_group(pdf: pd.DataFrame, horizon: int, test: int, top: int) -> pd.
 def _backtest_group(pdf: pd.DataFrame, test: int, top: int) -> pd.DataFrame:
     pdf = pdf.sort_values("start_of_month")
     if len(pdf) < test + 3:
-        return pd.DataFrame({"cat_mch3_code": [], "model": [], "mae": [], "model_rank": [], "chosen": []})
+        return pd.DataFrame({"cat_mch3_code": pd.Series([], dtype=object), "model": pd.Series([], dtype=object),
+                             "mae": pd.Series([], dtype=float), "model_rank": pd.Series([], dtype="int32"),
+                             "chosen": pd.Series([], dtype=bool)})
     ranked = backtest(pdf["y"].to_numpy(dtype=float), test)
     return pd.DataFrame({"cat_mch3_code": pdf["cat_mch3_code"].iloc[0], "model": [n for n, _ in ranked],
                          "mae": [e for _, e in ranked], "model_rank": list(range(1, len(ranked) + 1)),
