@@ -22,13 +22,34 @@ def _struct(cols: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+_DAY_BITS = 23  # days since 1970 plus an offset fit in 23 bits for years -9500 .. 11000
+
+
+def _packed_dates(df: DataFrame, order: Sequence[str]) -> Column | None:
+    """One sortable bigint for up to two date columns (null lowest), else None.
+
+    A single primitive lets the per-key maximum run as a hash aggregate
+    instead of a sort-based aggregate over a struct.
+    """
+    if not 1 <= len(order) <= 2 or any(dict(df.dtypes)[c] != "date" for c in order):
+        return None
+    packed = F.lit(0).cast("bigint")
+    for c in order:
+        days = F.datediff(F.col(c), F.lit("1970-01-01").cast("date")).cast("bigint") + F.lit(2 ** (_DAY_BITS - 1) + 1)
+        packed = packed * F.lit(2 ** _DAY_BITS) + F.coalesce(days, F.lit(0).cast("bigint"))
+    return packed
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows whose ``order`` tuple equals the greatest tuple of their key.
 
     Nulls in the ordering columns count as smaller than any value.
     """
-    best = df.groupBy(*keys).agg(F.max(_struct(order)).alias("_best"))
-    joined = df.withColumn("_ord", _struct(order)).join(best, on=list(keys), how="inner")
+    packed = _packed_dates(df, order)
+    ordering = packed if packed is not None else _struct(order)
+    with_ord = df.withColumn("_ord", ordering)
+    best = with_ord.groupBy(*keys).agg(F.max("_ord").alias("_best"))
+    joined = with_ord.join(best, on=list(keys), how="inner")
     return joined.filter(F.col("_ord").eqNullSafe(F.col("_best"))).drop("_ord", "_best")
 
 

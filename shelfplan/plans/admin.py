@@ -55,8 +55,8 @@ def retain_recent(df: DataFrame, date_col: F.Column, keep_months: int) -> DataFr
 def retain_recent_per_key(df: DataFrame, key: F.Column, date_col: F.Column, keep_months: int) -> DataFrame:
     """Per key, rows dated on or after (month of the key's newest date - keep_months); undated rows kept."""
     d = df.withColumn("_k", key).withColumn("_d", date_col)
-    newest = d.groupBy("_k").agg(F.max("_d").alias("_newest"))
-    j = d.join(newest, on="_k", how="left")
+    newest = d.groupBy(F.col("_k").alias("_nk")).agg(F.max("_d").alias("_newest"))
+    j = d.join(newest, on=d["_k"].eqNullSafe(newest["_nk"]), how="left").drop("_nk")
     keep = F.col("_d").isNull() | (F.col("_d") >= retention_cut(F.col("_newest"), keep_months))
     return j.filter(keep).drop("_k", "_d", "_newest")
 

@@ -3,8 +3,9 @@
 Each builder takes raw extract DataFrames and returns the cleaned master
 rows; the ``*_query`` style functions at the bottom read the inputs from a
 table folder. Masters are small next to the sales facts (thousands to a
-few million rows), so later jobs join them with a size-checked broadcast
-(``operators.joins.dim_join``).
+few million rows); joins against them are left to AQE, which broadcasts a
+master when its runtime size is under the broadcast threshold and
+sort-merges otherwise.
 """
 
 from __future__ import annotations
@@ -120,7 +121,7 @@ def best_vendor(vendor_extract: DataFrame, master: DataFrame) -> DataFrame:
         C.parse_number_or_zero("lead_time", "smallint").alias("lead_time"),
         digit.alias("_digit"), name.alias("_name"),
     )
-    sort = [F.col("_digit").isNull(), F.col("_digit"), -F.col("purchase_price"),
+    sort = [F.col("_digit").isNull(), F.col("_digit"), F.col("purchase_price").isNull(), -F.col("purchase_price"),
             F.col("purchase_end").isNull(), -F.datediff(F.col("purchase_end"), F.lit(dt.date(1970, 1, 1))),
             F.col("_name").isNull(), F.col("_name")]
     best = pick_first(rows, ["article_code"], sort).drop("_digit", "_name")
@@ -279,9 +280,9 @@ def assign_group_by_size(master: DataFrame, rules: DataFrame,
     return pick_any(m.select("article_code", "cat_group_id"), ["article_code"])
 
 
-def planning_master(t: Tables) -> DataFrame:
+def planning_master(t: Tables, master: DataFrame | None = None) -> DataFrame:
     """Article master with prices, preferred vendor and category group attached."""
-    master = article_master(t.article_extract)
+    master = master if master is not None else article_master(t.article_extract)
     prices = article_prices(t.price_extract, master)
     vendor = best_vendor(t.vendor_extract, master)
     rules = grouping_rules(t.grouping_extract)

@@ -315,7 +315,14 @@ class ReplenishInputs:
 
     @memoized
     def planning_master(self):
-        return planning_master(self.t)
+        return planning_master(self.t, self.article_master())
+
+    def forecast(self) -> ForecastInputs:
+        """Forecast inputs sharing this job's article master and daily sales."""
+        fi = ForecastInputs(self.spark, self.t.base)
+        fi.__dict__.setdefault("_memo", {})[("article_master", ())] = self.article_master()
+        fi.__dict__["_memo"][("daily", ())] = self.daily()
+        return fi
 
     @memoized
     def counts(self):
@@ -387,14 +394,14 @@ def min_max_dc(spark: SparkSession, base: str) -> DataFrame:
 def order_quantity_fc(spark: SparkSession, base: str) -> DataFrame:
     ri = ReplenishInputs(spark, base)
     mm = ri.min_max("fc")
-    fc = ForecastInputs(spark, base).article()
+    fc = ri.forecast().article()
     out = order_quantities(mm, stock_levels(ri.t.stock_snapshots, "fc"), fc, ri.shops)
     return out.select("article_code", "franchise_code", "stock_qty", "forecast_qty", "order_qty")
 
 
 def order_quantity_upper(spark: SparkSession, base: str) -> DataFrame:
     ri = ReplenishInputs(spark, base)
-    fc = ForecastInputs(spark, base).article()
+    fc = ri.forecast().article()
     parts = []
     for tier in ("rdc", "dc"):
         mm = ri.min_max(tier)
