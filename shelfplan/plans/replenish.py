@@ -169,9 +169,17 @@ def min_max(classes: DataFrame, shops: DataFrame, levels: DataFrame, mos: DataFr
              .withColumn("avg_month_value", F.col("value").cast("double") / F.lit(float(months))))
 
 
+STOCK_KEYS = {"fc": ["franchise_code", "article_code"], "rdc": ["dc_code", "rdc_code", "article_code"],
+              "dc": ["dc_code", "article_code"]}
+
+
 def stock_levels(stock: DataFrame, tier: str = "fc") -> DataFrame:
-    """On-hand plus in-transit quantity per tier row at the newest snapshot of each kind."""
-    keys = [*TIER_KEYS[tier], "article_code"]
+    """On-hand plus in-transit quantity per tier row at the newest snapshot of each kind.
+
+    Identical snapshot rows count once; the newest snapshot is taken per row
+    key and kind, so a shop whose latest load is older still has its stock.
+    """
+    keys = STOCK_KEYS[tier]
     s = stock.filter(F.lower(F.trim("tier")) == tier).select(
         "kind", *[F.trim(k).alias(k) for k in keys], "quantity", "data_date").distinct()
     newest = s.groupBy(*keys, "kind").agg(F.max("data_date").alias("_newest"))
@@ -202,7 +210,7 @@ def order_quantities(mm: DataFrame, stock: DataFrame, forecast: DataFrame, shops
     frac_days = F.floor((months - F.floor(months)) * 30).cast("int")
     m = m.withColumn("_horizon", F.date_add(F.add_months(F.lit(run), whole), frac_days))
     keys = [*TIER_KEYS[tier], "article_code"]
-    j = m.join(stock, on=keys, how="left")
+    j = m.join(stock, on=STOCK_KEYS[tier], how="left")
     if tier == "fc":
         f = forecast.select("article_code", "franchise_code", "forecast_week", "forecast_qty")
         fj = j.select(*keys, "_horizon").join(f, on=["article_code", "franchise_code"], how="inner").filter(
