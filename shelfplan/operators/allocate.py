@@ -35,14 +35,22 @@ def day_counts(spark: SparkSession, first_month: dt.date, last_month: dt.date) -
 
 
 def day_shares(history: DataFrame, group_cols: Sequence[str], counts: DataFrame,
-               value_col: str = "actual_sales_value") -> DataFrame:
-    """prop(group, article, shop, day) from daily history rows; only prop > 0 kept."""
+               value_col: str = "actual_sales_value", bounded_groups: bool | None = None) -> DataFrame:
+    """prop(group, article, shop, day) from daily history rows; only prop > 0 kept.
+
+    The group totals are one row per group. When the groups are top
+    categories alone (one-letter codes, a fixed bound) the totals are
+    broadcast, so a hot category is never gathered in one join partition;
+    for wider groups AQE chooses the join from runtime sizes.
+    """
     g = list(group_cols)
+    if bounded_groups is None:
+        bounded_groups = g == ["cat_mch3_code"]
     item = list(dict.fromkeys([*g, "article_code", "franchise_code"]))
     sums = history.groupBy(*item, "day").agg(F.sum(value_col).cast("double").alias("_v"))
     avg = sums.join(F.broadcast(counts), on="day", how="inner").withColumn("avg", F.col("_v") / F.col("n_days"))
     tot = avg.groupBy(*g).agg(F.sum("avg").alias("_tot"))
-    prop = avg.join(tot, on=g, how="inner").withColumn(
+    prop = avg.join(F.broadcast(tot) if bounded_groups else tot, on=g, how="inner").withColumn(
         "prop", F.when(F.col("_tot") != 0, F.col("avg") / F.col("_tot")).otherwise(F.lit(0.0)))
     return prop.filter(F.col("prop") > 0).select(*item, "day", "avg", "prop")
 

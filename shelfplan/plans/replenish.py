@@ -142,9 +142,10 @@ def min_max(classes: DataFrame, shops: DataFrame, levels: DataFrame, mos: DataFr
                on="class_by_order", how="left")
     lead = (F.when(F.col("article_lead_time") > 0, F.col("article_lead_time"))
             .when(F.col("tier_lt").isNotNull(), F.col("tier_lt")).otherwise(F.lit(DEFAULT_LEAD_TIME))).cast("double")
-    pv_tot = F.sum("pv").over(Window.partitionBy(*code))
+    pv_tot = classes.groupBy(*code).agg(F.sum("pv").alias("_pvt"))
+    j = j.join(pv_tot, on=code, how="left")
     j = j.withColumn("_sd", sd).withColumn("_avg_day", avg_day).withColumn("_avg_month", avg_month).withColumn(
-        "_lead", lead).withColumn("_pvt", pv_tot)
+        "_lead", lead)
     z_sd = F.col("z") * F.col("_sd") * F.sqrt("_lead")
     safety = F.ceil(z_sd)
     mn = F.ceil(z_sd + F.col("_lead") * F.col("_avg_day"))
@@ -199,12 +200,9 @@ def order_quantities(mm: DataFrame, stock: DataFrame, forecast: DataFrame, shops
     run = D.to_date(run_date)
     code = TIER_CODE[tier]
     cap_col = {"fc": "inventory_cap_value_fc", "rdc": "inventory_cap_value_rdc", "dc": "inventory_cap_value_dc"}[tier]
-    s_all = Window.partitionBy(*code)
-    s_cls = Window.partitionBy(*code, "product_class")
-    m = (mm.withColumn("_S", F.sum("avg_month_value").over(s_all))
-           .withColumn("_Sc", F.sum("avg_month_value").over(s_cls)))
-    ncls = m.groupBy(*code).agg(F.countDistinct("product_class").alias("_ncls"))
-    m = m.join(ncls, on=code, how="left")
+    per_class = mm.groupBy(*code, "product_class").agg(F.sum("avg_month_value").alias("_Sc"))
+    per_code = per_class.groupBy(*code).agg(F.sum("_Sc").alias("_S"), F.count(F.lit(1)).alias("_ncls"))
+    m = mm.join(per_class, on=[*code, "product_class"], how="left").join(per_code, on=code, how="left")
     months = F.try_divide(F.col("cap").cast("double"), F.col("_S")) * F.try_divide(F.col("_Sc"), F.col("_S")) * F.col("_ncls")
     whole = F.floor(months).cast("int")
     frac_days = F.floor((months - F.floor(months)) * 30).cast("int")

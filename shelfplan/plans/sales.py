@@ -1,7 +1,8 @@
 """Sales jobs: daily article sales, category months, mappings, sales orders.
 
 The billing extract is the largest input. Every job here filters it to the
-incremental date slice first (a pushed-down predicate on the parsed date),
+incremental date slice first (on the landed, month-partitioned copy this is
+a partition filter; on the raw text extract a filter on the parsed date),
 aggregates to the article-shop-day grain (map-side partial aggregation, so
 a hot article or shop costs one partial row per task), and only then joins
 the article master. Joins against the master are left to AQE, which
@@ -64,7 +65,39 @@ def _with_calendar(df: DataFrame) -> DataFrame:
 def daily_sales(sales_extract: DataFrame, master: DataFrame, data_date=DATA_DATE, run_date=RUN_DATE,
                 recheck_days: int = 0, sla_days: int = 0) -> DataFrame:
     """Daily quantity and value per known article and shop over the date slice."""
-    lines = valid_sales(sales_slice(billing_lines(sales_extract), data_date, run_date, recheck_days, sla_days))
+    lines = sales_slice(billing_lines(sales_extract), data_date, run_date, recheck_days, sla_days)
+    return daily_from_lines(lines, master)
+
+
+def daily_sales_from_landed(spark: SparkSession, landed_path: str, master: DataFrame, data_date=DATA_DATE,
+                            run_date=RUN_DATE, recheck_days: int = 0, sla_days: int = 0) -> DataFrame:
+    """Daily sales from typed billing lines landed by month (see ``land_billing_lines``).
+
+    The slice becomes a filter on the month partition column, so only the
+    months of the slice are read.
+    """
+    lo = D.to_date(data_date) - dt.timedelta(days=recheck_days)
+    hi = D.to_date(run_date) - dt.timedelta(days=sla_days)
+    lines = (spark.read.parquet(landed_path)
+             .filter(F.col("start_of_month").between(F.lit(D.first_of_month(lo)), F.lit(D.first_of_month(hi))))
+             .drop("start_of_month"))
+    return daily_from_lines(sales_slice(lines, lo, hi), master)
+
+
+def land_billing_lines(sales_extract: DataFrame, out_path: str) -> None:
+    """Write typed billing lines partitioned by business month.
+
+    No repartition by month: every task writes its own rows per month
+    (sorted within the task to keep one open file at a time), so a busy
+    month never lands in a single task.
+    """
+    lines = billing_lines(sales_extract).withColumn("start_of_month", D.month_start("data_date"))
+    (lines.sortWithinPartitions("start_of_month").write.mode("overwrite")
+     .partitionBy("start_of_month").parquet(out_path))
+
+
+def daily_from_lines(lines: DataFrame, master: DataFrame) -> DataFrame:
+    lines = valid_sales(lines)
     agg = lines.groupBy("article_code", "franchise_code", "data_date").agg(
         F.sum("qty").cast(QTY).alias("actual_sales_qty"),
         F.sum("value").cast(QTY).alias("actual_sales_value"))

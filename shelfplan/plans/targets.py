@@ -46,11 +46,14 @@ def current_previous(targets: DataFrame, level: str, code_name: str) -> DataFram
 def category_shop_target(cat: DataFrame, shop: DataFrame) -> DataFrame:
     """Category target of a month split over shops by their share of the month's shop targets."""
     month_total = shop.groupBy("start_of_month").agg(F.sum("current_target").cast("double").alias("_tot"))
-    s = shop.join(month_total, on="start_of_month", how="inner").withColumn(
+    s = shop.join(F.broadcast(month_total), on="start_of_month", how="inner").withColumn(
         "_share", F.coalesce(F.when(F.col("_tot") != 0, F.col("current_target").cast("double") / F.col("_tot")),
                              F.lit(0.0)))
+    # Category targets are (one-letter categories x months): a fixed bound, broadcast so the
+    # few month keys never gather the shop rows of a month in one join partition.
     c = cat.select("cat_mch3_code", "start_of_month", F.col("current_target").cast("double").alias("_c"))
-    return c.join(s.select("franchise_code", "start_of_month", "_share"), on="start_of_month", how="inner").select(
+    return s.select("franchise_code", "start_of_month", "_share").join(
+        F.broadcast(c), on="start_of_month", how="inner").select(
         "cat_mch3_code", "franchise_code", "start_of_month", (F.col("_c") * F.col("_share")).alias("sales_target_value"))
 
 

@@ -77,3 +77,16 @@ def test_versioned_table_swaps_whole(spark):
     v2 = store.write_version(spark.range(5), table_dir)
     assert v1 != v2 and store.current_version(spark, table_dir) == v2
     assert store.read_table(spark, table_dir).count() == 5
+
+
+def test_landed_lines_prune_months_and_match(spark, sf001):
+    from shelfplan.plans.masters import article_master
+    t = Tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="landed-") + "/billing"
+    S.land_billing_lines(t.sales_extract, out)
+    master = article_master(t.article_extract)
+    landed = S.daily_sales_from_landed(spark, out, master, data_date="2024-03-01", run_date="2024-04-15")
+    direct = S.daily_sales(t.sales_extract, master, data_date="2024-03-01", run_date="2024-04-15")
+    assert _rows(landed) == _rows(direct)
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(start_of_month" in plan
