@@ -79,15 +79,14 @@ def article_prices(price_extract: DataFrame, master: DataFrame) -> DataFrame:
          .withColumn("article_code", C.article_code("article"))
          .withColumn("_create", C.parse_date("create_date"))
          .withColumn("_update", C.parse_date("update_date")))
-    newest = latest_rows(p, ["article_code"], ["_create", "_update"])
-    rows = newest.select(
-        "article_code",
+    rows = p.select(
+        "article_code", "_create", "_update",
         C.parse_amount("sales_normal_price").alias("sales_price"),
         C.parse_amount("sales_promotion_price").alias("sales_price_pro"),
         F.coalesce(C.parse_date("sales_promotion_start_date"), D.lit_date(C.OPEN_START)).alias("sales_pro_start"),
         F.coalesce(C.parse_date("sales_promotion_end_date"), D.lit_date(C.OPEN_END)).alias("sales_pro_end"),
     )
-    rows = pick_any(rows, ["article_code"])
+    rows = pick_latest(rows, ["article_code"], ["_create", "_update"]).drop("_create", "_update")
     return rows.join(master.select("article_code"), on="article_code", how="left_semi")
 
 
@@ -136,15 +135,14 @@ def article_vendor_master(vendor_extract: DataFrame) -> DataFrame:
          .withColumn("vendor_code", F.trim("vendor_code"))
          .withColumn("_create", C.parse_date("create_date"))
          .withColumn("_update", C.parse_date("update_date")))
-    newest = latest_rows(v, ["vendor_code", "article_code"], ["_create", "_update"])
-    rows = newest.select(
-        "vendor_code", "article_code",
+    rows = v.select(
+        "vendor_code", "article_code", "_create", "_update",
         C.parse_amount("po_price").alias("purchase_price"),
         C.parse_date("purchase_info_start_date").alias("purchase_start"),
         C.parse_date("purchase_info_end_date").alias("purchase_end"),
         *[C.percent_multiplier(f"discount_{k}").alias(f"discount_{k}") for k in range(1, 11)],
     )
-    return pick_any(rows, ["vendor_code", "article_code"])
+    return pick_latest(rows, ["vendor_code", "article_code"], ["_create", "_update"]).drop("_create", "_update")
 
 
 # --------------------------------------------------------------------------- shop hierarchy

@@ -31,6 +31,7 @@ QTY = "decimal(38,8)"
 def billing_lines(sales_extract: DataFrame) -> DataFrame:
     """Typed billing lines: cleaned codes, business date, quantity and value (blank as 0)."""
     return sales_extract.select(
+        C.blank_to_null("billing_no").alias("billing_no"),
         F.trim("sale_order").alias("sales_order_id"),
         C.sales_article_code("article_id").alias("article_code"),
         F.trim("soff").alias("franchise_code"),
@@ -296,3 +297,39 @@ def open_order_residue_query(spark: SparkSession, base: str) -> DataFrame:
 def match_billing_to_orders_query(spark: SparkSession, base: str) -> DataFrame:
     s = SalesInputs(spark, base)
     return match_billing_to_orders(s.t.sales_extract, s.orders(), s.master)
+
+
+def daily_returns(sales_extract: DataFrame, data_date=DATA_DATE, run_date=RUN_DATE) -> DataFrame:
+    """Returned quantity and value per article, shop and day (lines with a negative number).
+
+    Daily sales leave these lines out; this job keeps them visible, as
+    positive amounts, for follow-up of return rates.
+    """
+    lines = sales_slice(billing_lines(sales_extract), data_date, run_date)
+    ret = lines.filter(~F.col("_blank_article") & ~F.col("_blank_shop") & ((F.col("qty") < 0) | (F.col("value") < 0)))
+    return ret.groupBy("article_code", "franchise_code", "data_date").agg(
+        (-F.sum("qty")).cast(QTY).alias("return_qty"), (-F.sum("value")).cast(QTY).alias("return_value"),
+        F.count(F.lit(1)).alias("return_lines"))
+
+
+def shop_month_kpis(sales_extract: DataFrame, master: DataFrame, data_date=DATA_DATE, run_date=RUN_DATE) -> DataFrame:
+    """Per shop and month: sales value and quantity, distinct articles sold and distinct bills.
+
+    Distinct counts are exact; Spark de-duplicates (shop, month, code) map-side
+    before the shuffle, so a busy shop costs one row per distinct code per task.
+    """
+    lines = valid_sales(sales_slice(billing_lines(sales_extract), data_date, run_date))
+    lines = lines.join(master.select("article_code"), on="article_code", how="left_semi")
+    m = lines.withColumn("start_of_month", D.month_start("data_date"))
+    return m.groupBy("franchise_code", "start_of_month").agg(
+        F.sum("value").cast(QTY).alias("actual_sales_value"), F.sum("qty").cast(QTY).alias("actual_sales_qty"),
+        F.countDistinct("article_code").alias("articles"), F.countDistinct("billing_no").alias("bills"))
+
+
+def shop_month_kpis_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return shop_month_kpis(t.sales_extract, article_master(t.article_extract))
+
+
+def sales_returns_daily_query(spark: SparkSession, base: str) -> DataFrame:
+    return daily_returns(Tables(spark, base).sales_extract)

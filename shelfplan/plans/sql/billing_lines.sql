@@ -1,5 +1,5 @@
 -- Typed billing lines: cleaned codes, business date, numbers with blank as 0.
-SELECT trim(sale_order) AS sales_order_id,
+SELECT nullif(trim(billing_no), '') AS billing_no, trim(sale_order) AS sales_order_id,
        CASE WHEN starts_with(trim(article_id), '00') THEN regexp_replace(trim(article_id), '^0+', '') ELSE trim(article_id) END AS article_code,
        trim(soff) AS franchise_code,
        soff AS soff_raw,
