@@ -17,8 +17,7 @@ from shelfplan.functions import clean as C
 from shelfplan.functions.stats import normal_quantile
 from shelfplan.operators.latest import pick_latest
 from shelfplan.plans.masters import article_master
-from shelfplan.sources.payloads import (DC_FIELDS, FC_FIELDS, RDC_FIELDS, batch_time, json_objects,
-                                        nested_items, payload_items)
+from shelfplan.sources.payloads import batch_time, json_objects, nested_items, payload_items
 from shelfplan.sources.tables import Tables
 
 # Declared columns per ingest target, keys first, and the key columns.
@@ -383,5 +382,3 @@ def class_criteria_versioning(spark: SparkSession, base: str) -> DataFrame:
 def service_level_z(spark: SparkSession, base: str) -> DataFrame:
     return service_levels(spark, Tables(spark, base).payloads)
 
-
-__all__ = ["DC_FIELDS", "FC_FIELDS", "RDC_FIELDS"]

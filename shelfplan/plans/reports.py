@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
-from shelfplan.operators.latest import pick_latest
 from shelfplan.operators.merge import update_from
 from shelfplan.operators.persist import materialize
 from shelfplan.plans.forecast import ForecastInputs
@@ -424,5 +423,3 @@ def replacement_to_mapping(spark: SparkSession, base: str) -> DataFrame:
     return pairs.join(rep, on="article_code", how="inner").select(
         "article_code", "franchise_code", "article_replace_code", "replace_start", "replace_end")
 
-
-__all__ = ["pick_latest"]

@@ -7,15 +7,11 @@ copy comes from the TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from shelfplan.session import local_session  # noqa: E402
+from shelfplan.session import local_session
 
 
 def data_dir() -> str:

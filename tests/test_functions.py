@@ -6,8 +6,6 @@ import datetime as dt
 import hashlib
 from statistics import NormalDist
 
-from pyspark.sql import functions as F
-
 from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
 from shelfplan.functions.hashing import hash32, hash64
