@@ -27,14 +27,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def memoized(method):
-    """Method decorator: compute a DataFrame once per (object, arguments) and materialise it."""
-    def wrapper(self, *args):
-        cache = self.__dict__.setdefault("_memo", {})
-        key = (method.__name__, args)
-        if key not in cache:
-            cache[key] = materialize(method(self, *args))
-        return cache[key]
-    wrapper.__name__ = method.__name__
-    wrapper.__doc__ = method.__doc__
-    return wrapper
+def memoized(method=None, *, store: bool = True):
+    """Method decorator: build a DataFrame once per (object, arguments).
+
+    With ``store`` (the default) the result is materialised; small inputs
+    that are cheaper to recompute than to write keep only the built plan.
+    """
+    def decorate(fn):
+        def wrapper(self, *args):
+            cache = self.__dict__.setdefault("_memo", {})
+            key = (fn.__name__, args)
+            if key not in cache:
+                df = fn(self, *args)
+                cache[key] = materialize(df) if store else df
+            return cache[key]
+        wrapper.__name__ = fn.__name__
+        wrapper.__doc__ = fn.__doc__
+        return wrapper
+    return decorate(method) if method is not None else decorate

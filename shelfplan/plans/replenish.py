@@ -344,15 +344,15 @@ class ReplenishInputs:
     def shops(self):
         return self.shop_master()
 
-    @memoized
+    @memoized(store=False)
     def shop_master(self):
         return franchise_master(self.t.tier_caps)
 
-    @memoized
+    @memoized(store=False)
     def levels(self):
         return service_levels(self.spark, self.t.payloads)
 
-    @memoized
+    @memoized(store=False)
     def months_of_supply(self):
         return months_of_supply(accepted_payloads(self.t.payloads))
 
