@@ -21,6 +21,7 @@ from shelfplan.operators.persist import materialize
 from shelfplan.plans import admin, forecast, ingest, masters, replenish, reports, sales, targets
 from shelfplan.plans.masters import article_master
 from shelfplan.plans.sales import daily_sales
+from shelfplan.sources import store
 from shelfplan.sources.tables import Tables
 
 LOG_SCHEMA = ("step string, run_date date, slice_start date, slice_end date, rows_written bigint, "
@@ -76,40 +77,69 @@ def run_job_for_dates(spark: SparkSession, base: str) -> DataFrame:
     return log
 
 
-# Steps of the nightly refresh in dependency order.
-NIGHTLY_STEPS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
-    ("article_master", masters.article_master_query),
-    ("article_price", masters.article_price_update),
-    ("article_vendor", masters.article_best_vendor),
-    ("article_vendor_master", masters.article_vendor_master_query),
-    ("franchise_master", masters.franchise_master_query),
-    ("date_master", masters.date_master_query),
-    ("grouping_rules", masters.grouping_rules_query),
-    ("daily_sales", sales.daily_sales_article_query),
-    ("sales_without_master", sales.sales_without_master_query),
-    ("monthly_sales_category", sales.monthly_sales_category_query),
-    ("sales_orders", sales.sales_orders_article_query),
-    ("billing_to_orders", sales.match_billing_to_orders_query),
-    ("category_target", targets.category_target_current_previous),
-    ("shop_target", targets.shop_target_current_previous),
-    ("article_target", targets.article_target_from_category_shop),
-    ("category_forecast", forecast.category_forecast_query),
-    ("article_forecast", forecast.article_forecast_allocation),
-    ("abc_class_fc", replenish.abc_class_fc),
-    ("min_max_fc", replenish.min_max_fc),
-    ("report_sales", reports.report_sales_week_month),
-    ("payload_check", ingest.payload_validation_quarantine),
-    ("watermarks", admin.advance_watermark),
+class PlanningRun:
+    """One nightly run over a table folder: shared inputs are computed once for all steps."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+        self.replenish = replenish.ReplenishInputs(spark, base)
+        self.forecast = self.replenish.forecast()
+        self.targets = targets.TargetInputs(spark, base)
+        self.targets.__dict__.setdefault("_memo", {}).update({
+            ("article_master", ()): self.replenish.article_master(), ("daily", ()): self.replenish.daily()})
+        self.t = self.replenish.t
+
+    @property
+    def master(self) -> DataFrame:
+        return self.replenish.article_master()
+
+
+# Steps of the nightly refresh in dependency order: name and builder over the shared run inputs.
+NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
+    ("article_master", lambda r: r.master),
+    ("article_price", lambda r: masters.article_prices(r.t.price_extract, r.master)),
+    ("article_vendor", lambda r: masters.best_vendor(r.t.vendor_extract, r.master)),
+    ("article_vendor_master", lambda r: masters.article_vendor_master(r.t.vendor_extract)),
+    ("franchise_master", lambda r: r.replenish.shops),
+    ("date_master", lambda r: masters.date_master(r.spark, r.t.sales_extract)),
+    ("grouping_rules", lambda r: masters.grouping_rules(r.t.grouping_extract)),
+    ("daily_sales", lambda r: r.replenish.daily()),
+    ("sales_without_master", lambda r: sales.sales_without_master(r.t.sales_extract, r.master)),
+    ("monthly_sales_category", lambda r: r.forecast.monthly()),
+    ("sales_orders", lambda r: sales.sales_orders_article(r.t.order_extract, r.master)),
+    ("billing_to_orders", lambda r: r.replenish.counts()),
+    ("category_target", lambda r: r.targets.category()),
+    ("shop_target", lambda r: r.targets.shop()),
+    ("article_target", lambda r: r.targets.article_from_category_shop()),
+    ("category_forecast", lambda r: r.forecast.category()),
+    ("article_forecast", lambda r: r.forecast.article()),
+    ("abc_class_fc", lambda r: replenish.abc_output(r.replenish.classes("fc"), "fc")),
+    ("min_max_fc", lambda r: r.replenish.min_max("fc")),
+    ("report_sales", lambda r: reports.sales_week_month(r.replenish.daily(), r.master, r.replenish.shops)),
+    ("payload_check", lambda r: ingest.validate_payloads(r.t.payloads)),
+    ("watermarks", lambda r: admin.watermarks(r.t)),
 ]
 
 
-def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS) -> DataFrame:
-    """Run the steps in order and stop at the first failure; one log row per step run."""
+def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS, out_dir: str | None = None) -> DataFrame:
+    """Run the steps in order and stop at the first failure; one log row per step run.
+
+    With ``out_dir`` each step's result is written as a new version of
+    ``<out_dir>/<step>`` (readers keep seeing the previous version until the
+    new one is complete); otherwise each result is only computed and counted.
+    """
+    run = PlanningRun(spark, base)
     log = []
-    for name, fn in steps:
+    for name, build in steps:
         start = time.time()
         try:
-            n = fn(spark, base).count()
+            df = build(run)
+            if out_dir:
+                store.write_version(df, f"{out_dir}/{name}")
+                n = store.read_table(spark, f"{out_dir}/{name}").count()
+            else:
+                n = df.count()
             log.append((name, None, None, None, n, None, "success", round(time.time() - start, 3)))
         except Exception as exc:
             log.append((name, None, None, None, 0, None, f"failed: {type(exc).__name__}", round(time.time() - start, 3)))
@@ -118,4 +148,5 @@ def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS) -> DataFrame:
 
 
 def nightly_refresh_chain(spark: SparkSession, base: str) -> DataFrame:
+    """The whole nightly chain over the folder's inputs, as a run log."""
     return run_chain(spark, base)

@@ -40,7 +40,7 @@ def test_upsert_guard_and_change_set(spark):
     target, source = _tables(spark)
     res = upsert(target, source, ["k"], guard=recency_guard())
     got = {r.k: (r.v, r.t) for r in res.table.collect()}
-    # a: blank equals null-free 'x'? no: 'x' -> '' differs, newer -> updated; c: older source -> kept.
+    # a: 'x' -> '' is a change and the source is newer, so it updates; c: the source is older, so c stays.
     assert got == {"a": (1, ""), "b": (5, None), "c": (3, "z"), "d": (4, "w")}
     assert sorted(r.k for r in res.changed.collect()) == ["a", "b", "d"]
 
@@ -276,3 +276,28 @@ def test_dense_ids_are_one_to_n(spark, sf001):
     out = RP.renumber_listing_ids(spark, sf001)
     ids = [r.listing_id for r in out.select("listing_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_nightly_chain_writes_every_step(spark, sf0001):
+    import tempfile
+
+    from shelfplan.plans import chain
+    from shelfplan.sources import store
+    out = tempfile.mkdtemp(prefix="chain-")
+    log = chain.run_chain(spark, sf0001, out_dir=out).collect()
+    assert [r.step for r in log] == [n for n, _ in chain.NIGHTLY_STEPS]
+    assert all(r.status == "success" for r in log)
+    for r in log:
+        assert store.read_table(spark, f"{out}/{r.step}").count() == r.rows_written
+
+
+def test_runs_for_dates_equal_one_full_run(spark, sf0001):
+    from shelfplan.plans import chain
+    from shelfplan.plans import sales as S
+    from shelfplan.plans.masters import article_master
+    table, log = chain.run_daily_sales_for_dates(spark, sf0001, ["2023-01-01", "2023-07-01", "2024-07-01"])
+    t = Tables(spark, sf0001)
+    full = S.daily_sales(t.sales_extract, article_master(t.article_extract)).select(
+        "article_code", "franchise_code", "data_date", "actual_sales_qty", "actual_sales_value")
+    assert rows(table) == rows(full)
+    assert [r.status for r in log.collect()] == ["success"] * 3
