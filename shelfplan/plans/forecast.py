@@ -21,6 +21,7 @@ from shelfplan.operators.persist import memoized
 from shelfplan.plans.masters import article_master, franchise_master
 from shelfplan.plans.sales import RUN_DATE, daily_sales, monthly_sales_category
 from shelfplan.plans.targets import history_window, share_history
+from shelfplan.session import ship_package
 from shelfplan.sources.payloads import payload_items
 from shelfplan.sources.tables import Tables
 
@@ -150,11 +151,13 @@ def _backtest_group(pdf: pd.DataFrame, test: int, top: int) -> pd.DataFrame:
 
 def category_forecast(series: DataFrame, horizon: int = HORIZON, test: int = TEST_MONTHS,
                       top: int = TOP_MODELS) -> DataFrame:
+    ship_package(series.sparkSession)
     return series.groupBy("cat_mch3_code").applyInPandas(
         lambda pdf: _forecast_group(pdf, horizon, test, top), FORECAST_SCHEMA)
 
 
 def model_backtest(series: DataFrame, test: int = TEST_MONTHS, top: int = TOP_MODELS) -> DataFrame:
+    ship_package(series.sparkSession)
     return series.groupBy("cat_mch3_code").applyInPandas(lambda pdf: _backtest_group(pdf, test, top), BACKTEST_SCHEMA)
 
 

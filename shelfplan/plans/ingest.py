@@ -18,6 +18,7 @@ from shelfplan.functions.stats import normal_quantile
 from shelfplan.operators.latest import pick_latest
 from shelfplan.plans.masters import article_master
 from shelfplan.sources.payloads import batch_time, json_objects, nested_items, payload_items
+from shelfplan.session import ship_package
 from shelfplan.sources.tables import Tables
 
 # Declared columns per ingest target, keys first, and the key columns.
@@ -203,6 +204,7 @@ def ingest_counts(accepted: DataFrame) -> DataFrame:
     last = items.groupBy("payload_id", "target", "key").agg(F.max("item_pos").alias("_last"))
     items = items.join(last, on=["payload_id", "target", "key"], how="inner").withColumn(
         "last_in_payload", F.col("item_pos") == F.col("_last")).drop("_last")
+    ship_package(accepted.sparkSession)
     ordered = (items.repartition("target", "key")
                .sortWithinPartitions("target", "key", "received_at", "payload_id", "item_pos"))
     applied = ordered.select("payload_id", "target", "key", "vals", "batch_time", "last_in_payload").mapInPandas(
