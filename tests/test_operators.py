@@ -301,3 +301,18 @@ def test_runs_for_dates_equal_one_full_run(spark, sf0001):
         "article_code", "franchise_code", "data_date", "actual_sales_qty", "actual_sales_value")
     assert rows(table) == rows(full)
     assert [r.status for r in log.collect()] == ["success"] * 3
+
+
+def test_order_quantity_rules(spark, sf001):
+    ri = R.ReplenishInputs(spark, sf001)
+    mm = ri.min_max("fc").select("article_code", "franchise_code", "min_qty", "max_qty", "safety_stock")
+    oq = R.order_quantity_fc(spark, sf001).join(mm, on=["article_code", "franchise_code"]).collect()
+    assert oq
+    for r in oq:
+        stock, order = float(r.stock_qty), float(r.order_qty)
+        if stock > r.min_qty or r.forecast_qty is None:
+            assert order == 0
+        elif r.min_qty + float(r.forecast_qty) + r.safety_stock > r.max_qty:
+            assert abs(order - (r.max_qty - stock)) < 1e-6
+        else:
+            assert abs(order - (float(r.forecast_qty) + r.safety_stock + r.min_qty - stock)) < 1e-6
