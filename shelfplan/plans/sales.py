@@ -225,6 +225,25 @@ def match_billing_to_orders(sales_extract: DataFrame, orders: DataFrame, master:
         F.when(is_first, F.col("_order_date")).alias("actual_sales_order_date"))
 
 
+MATCH_KEYS = ["sales_order_id", "franchise_code", "article_code", "data_date"]
+
+
+def merge_billing_matches(stored: DataFrame, new: DataFrame):
+    """Merge new billing matches into the stored ones and return (table, changed rows, residue keys).
+
+    The flag only grows (an earlier first-billing flag is kept) and a stored
+    order date is kept; the changed rows are exactly those inserted or
+    altered, and their order lines are the ones to delete from the residue.
+    """
+    from shelfplan.operators.merge import upsert
+    res = upsert(stored, new, MATCH_KEYS, set_exprs={
+        "actual_sales_order_flag": lambda t, s: F.greatest(t("actual_sales_order_flag"), s("actual_sales_order_flag")),
+        "actual_sales_order_date": lambda t, s: F.coalesce(t("actual_sales_order_date"), s("actual_sales_order_date")),
+    })
+    consumed = res.changed.select("sales_order_id", "franchise_code", "article_code").distinct()
+    return res.table, res.changed, consumed
+
+
 def order_counts(matched: DataFrame) -> DataFrame:
     """Orders fulfilled per article, shop and day (sum of first-billing flags)."""
     return matched.groupBy("article_code", "franchise_code", "data_date").agg(

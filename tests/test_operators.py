@@ -316,3 +316,22 @@ def test_order_quantity_rules(spark, sf001):
             assert abs(order - (r.max_qty - stock)) < 1e-6
         else:
             assert abs(order - (float(r.forecast_qty) + r.safety_stock + r.min_qty - stock)) < 1e-6
+
+
+def test_billing_match_merge_keeps_flag_and_date(spark):
+    from shelfplan.plans import sales as S
+    schema = ("sales_order_id string, franchise_code string, article_code string, data_date date, "
+              "actual_sales_qty decimal(38,8), actual_sales_value decimal(38,8), actual_sales_order_flag int, "
+              "actual_sales_order_date date")
+    from decimal import Decimal as Dec
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 1)
+    stored = spark.createDataFrame([("o1", "s", "a", d1, Dec(1), Dec(10), 1, d2),
+                                    ("o2", "s", "a", d1, Dec(1), Dec(10), 0, None)], schema)
+    new = spark.createDataFrame([("o1", "s", "a", d1, Dec(2), Dec(20), 0, None), ("o2", "s", "a", d1, Dec(1), Dec(10), 0, None),
+                                 ("o3", "s", "b", d1, Dec(1), Dec(5), 1, d2)], schema)
+    table, changed, consumed = S.merge_billing_matches(stored, new)
+    got = {r.sales_order_id: (float(r.actual_sales_qty), r.actual_sales_order_flag, r.actual_sales_order_date)
+           for r in table.collect()}
+    assert got == {"o1": (2.0, 1, d2), "o2": (1.0, 0, None), "o3": (1.0, 1, d2)}
+    assert sorted(r.sales_order_id for r in changed.collect()) == ["o1", "o3"]
+    assert sorted(r.sales_order_id for r in consumed.collect()) == ["o1", "o3"]
