@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfplan.functions import dates as D
-from shelfplan.operators.merge import upsert
+from shelfplan.operators.merge import tolerance_guard, upsert
 from shelfplan.operators.persist import materialize
 from shelfplan.plans import admin, forecast, ingest, masters, replenish, reports, sales, targets
 from shelfplan.plans.masters import article_master
@@ -59,7 +59,8 @@ def run_daily_sales_for_dates(spark: SparkSession, base: str, run_dates: Sequenc
             table = materialize(part)
             changed = table
         else:
-            res = upsert(table, part, DAILY_KEYS)
+            res = upsert(table, part, DAILY_KEYS,
+                         guard=tolerance_guard(["actual_sales_qty", "actual_sales_value"]))
             changed = materialize(res.changed)
             table = materialize(res.table)
         stats = changed.agg(F.count(F.lit(1)).alias("n"), F.max("data_date").alias("w")).collect()[0]
