@@ -1,13 +1,17 @@
 """Versioned table folders: atomic replace on plain Parquet.
 
-A stored table is a folder holding one sub-folder per version and a small
-``_CURRENT`` file naming the live version. A writer writes a complete new
-version and then swaps the pointer, so readers see either the old or the
-new table, never a partial one; earlier versions stay until removed.
+A stored table is a folder holding one sub-folder per version and one small
+marker file per published version (``_CURRENT.<version>``). Version names
+sort by creation time; the live version is the greatest published one. A
+writer writes a complete new version and then publishes its marker with an
+atomic rename, so readers see either the old or the new table, never a
+partial one. Nothing is deleted: earlier versions stay until an operator
+removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +26,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    fs, _, jvm = _fs(spark, table_dir)
-    ptr = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    if not fs.exists(ptr):
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
         return None
-    stream = fs.open(ptr)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
-    finally:
-        stream.close()
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    published = sorted(n[len(POINTER) + 1:] for n in names if n.startswith(POINTER + "."))
+    return published[-1] if published else None
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -42,20 +42,36 @@ def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version and make it the live one; returns the version name."""
     spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{table_dir}/{version}")
     fs, _, jvm = _fs(spark, table_dir)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}.{version}")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/._publishing.{version}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    ptr = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    if fs.exists(ptr):
-        fs.delete(ptr, False)
-    fs.rename(tmp, ptr)
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}.{version}"))
     return version
+
+
+def merge_into(df: DataFrame, table_dir: str, keys: list[str], guard=None) -> DataFrame:
+    """Upsert ``df`` into the stored table by ``keys`` and publish the result as a new version.
+
+    The stored table is created from ``df`` on the first call. Returns the
+    rows this merge inserted or changed, read back from what was written.
+    """
+    from shelfplan.operators.merge import upsert
+    spark = df.sparkSession
+    stored = read_table(spark, table_dir)
+    if stored is None:
+        write_version(df, table_dir)
+        return read_table(spark, table_dir)
+    res = upsert(stored, df, keys, guard=guard)
+    version = write_version(res.table, table_dir)
+    changes_dir = f"{table_dir}/_changes/{version}"
+    res.changed.write.mode("errorifexists").parquet(changes_dir)
+    return spark.read.parquet(changes_dir)
