@@ -196,14 +196,14 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, id_col
             .mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded binary"))
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """Token count of each document with digests of its ids and of the decoded bytes."""
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256, ids); the digests are of the ids in decimal and of the decoded bytes."""
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token digests of every document."""
-    return token_digests(encode_documents(table(spark, folder, "documents")))
+    return with_digests(encode_documents(table(spark, folder, "documents"))).drop("ids")

@@ -3,7 +3,8 @@
 Rules name a host and a path prefix and decide for the host and its subdomains. Pages that
 no rule covers get the verdict of their host: trust spreads from hosts with allowed pages
 along links (personalised PageRank), distrust spreads from hosts with blocked pages against
-the links, to those that link there. A host is blocked if more distrust than trust reaches it.
+the links, to those that link there. Each listed page brings its host the same amount of trust
+or distrust. A host is blocked if most of what reaches it is distrust.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 DAMPING = 0.85
 STEPS = 12
 STEPS_PER_STAGE = 4
-MAX_DISTRUST = 0.5
+MAX_DISTRUST = 0.6
 
 
 def ascii_lower(text: Column) -> Column:
@@ -70,8 +71,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     out = links.groupBy("kind", "source").agg(F.sum("weight").alias("out"))
     flow = stage(links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target",
                                                            (DAMPING * F.col("weight") / F.col("out")).alias("share")), "link-shares")
-    total = seeds.groupBy("kind").agg(F.sum("mass").alias("total"))
-    start = stage(seeds.join(F.broadcast(total), "kind").select("kind", "host", (F.col("mass") / F.col("total")).alias("rank")), "seeds")
+    start = stage(seeds.select("kind", "host", F.col("mass").cast("double").alias("rank")), "seeds")
     rank = start
     for step in range(1, STEPS + 1):
         moved = rank.join(flow, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
