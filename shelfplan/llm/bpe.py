@@ -35,8 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 LONG_WORD = 500
 WORDS_PER_QUERY = 100_000
-ROWS_AT_ONCE = 2_000
-WORDS_KEPT = 1_000_000
+ROWS_AT_ONCE = 1_000
+WORDS_KEPT = 400_000
 
 ENCODE_SQL = """
 WITH RECURSIVE parts(word, ids, best) AS (
