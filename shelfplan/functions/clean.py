@@ -21,6 +21,8 @@ NOT_AVAILABLE = "#N/A"
 
 DATE_PATTERN = "yyyy-MM-dd"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 AMOUNT = "decimal(24,8)"
 
 
@@ -100,8 +102,8 @@ def percent_multiplier(c: str | Column) -> Column:
 
 
 def clean_field(c: str | Column) -> Column:
-    """Landing clean-up of one extract field: drop '"', ',' to '_', trim."""
-    return F.trim(F.replace(F.replace(col_(c), F.lit('"'), F.lit("")), F.lit(","), F.lit("_")))
+    """Landing clean-up of one extract field: drop '"', ',' to '_', white space off both ends."""
+    return F.btrim(F.replace(F.replace(col_(c), F.lit('"'), F.lit("")), F.lit(","), F.lit("_")), F.lit(WHITE_SPACE))
 
 
 def null_as_blank(c: str | Column) -> Column:

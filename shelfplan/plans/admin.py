@@ -65,12 +65,12 @@ def watermarks(t: Tables) -> DataFrame:
     parts = []
     for table, col in WATERMARK_COLUMNS.items():
         d = C.parse_date(col)
-        parts.append(t.read(table).select(F.lit(table).alias("table_name"),
-                                          F.when(F.year(d) < 9999, d).alias("d")))
+        parts.append(t.read(table).agg(F.max(F.when(F.year(d) < 9999, d)).alias("watermark"))
+                     .select(F.lit(table).alias("table_name"), "watermark"))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    return u.groupBy("table_name").agg(F.max("d").alias("watermark"))
+    return u
 
 
 def row_counts(t: Tables, names: list[str]) -> DataFrame:
@@ -83,7 +83,7 @@ def row_counts(t: Tables, names: list[str]) -> DataFrame:
             continue
         df = t.read(name)
         code = CODE_COLUMNS.get(name)
-        blank = F.sum(C.is_blank(code).cast("bigint")) if code else F.lit(None).cast("bigint")
+        blank = F.coalesce(F.sum(C.is_blank(code).cast("bigint")), F.lit(0)) if code else F.lit(None).cast("bigint")
         parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
                             blank.alias("n_blank_code")))
     out = parts[0]
@@ -93,7 +93,7 @@ def row_counts(t: Tables, names: list[str]) -> DataFrame:
 
 
 def log_rollup(task_log: DataFrame, bucket: str = "day") -> DataFrame:
-    first = F.to_date(F.trim(F.split("run_date_put", ",").getItem(0)))
+    first = F.try_to_date(F.trim(F.split("run_date_put", ",").getItem(0)))
     rows = C.parse_number_or_zero("process_number_put", "bigint")
     secs = F.trim("process_time").try_cast("int")
     g = task_log.groupBy("process_name_put", D.period_start(first, bucket).alias("period")).agg(

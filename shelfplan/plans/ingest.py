@@ -43,6 +43,8 @@ NESTED_LEVELS = [
 NESTED_TARGET = "lead_time_cap"
 # Words that mark statement text smuggled into a value.
 STATEMENT_WORDS = ["select ", "drop ", "delete ", "insert "]
+# Beginnings of the names of number columns.
+NUMBER_NAMES = ("lead_time", "inventory_cap_value", "class_", "forecast_value", "sales_target_value")
 
 
 # --------------------------------------------------------------------------- validation
@@ -142,6 +144,20 @@ def nested_rows(accepted: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- ordered application
 
+def _position(*levels: str) -> F.Column:
+    """Place of an item in its body, level by level, comparable across items of any depth."""
+    places = [F.col(p).cast("int") for p in levels] + [F.lit(0)] * (3 - len(levels))
+    return F.struct(*[p.alias(f"p{k}") for k, p in enumerate(places, start=1)]).alias("item_pos")
+
+
+def _value(name: str) -> F.Column:
+    """An item's value for comparing: numbers by their value, blank text as absent."""
+    text = C.blank_to_null(name)
+    if name.startswith(NUMBER_NAMES):
+        text = F.coalesce(text.try_cast("decimal(38,8)").cast("string"), text)
+    return text.alias(name)
+
+
 def _keyed_items(accepted: DataFrame) -> DataFrame:
     """Items of accepted insert requests of keyed targets: key text, value text, order."""
     p = accepted.filter(F.col("action") == "insert")
@@ -152,15 +168,15 @@ def _keyed_items(accepted: DataFrame) -> DataFrame:
         schema = ", ".join(f"{c} string" for c in cols)
         it = payload_items(p.filter(F.col("target") == target), schema)
         flat_parts.append(it.select(
-            "payload_id", "target", "received_at", "batch_time", "item_pos",
+            "payload_id", "target", "received_at", "batch_time", _position("item_pos"),
             F.to_json(F.struct(*[F.trim(c).alias(c) for c in keys])).alias("key"),
-            F.to_json(F.struct(*[F.trim(c).alias(c) for c in cols if c not in keys])).alias("vals")))
+            F.to_json(F.struct(*[_value(c) for c in cols if c not in keys])).alias("vals")))
     n = nested_items(p.filter(F.col("target") == NESTED_TARGET))
     flat_parts.append(n.select(
         "payload_id", "target", "received_at", "batch_time",
-        (F.col("p1") * 1000000 + F.col("p2") * 1000 + F.col("p3")).alias("item_pos"),
+        _position("p1", "p2", "p3"),
         F.to_json(F.struct(F.trim("franchise_code").alias("franchise_code"))).alias("key"),
-        F.to_json(F.struct(*[F.trim(c).alias(c) for c in ["dc_code", "dc_name", "rdc_code", "rdc_name",
+        F.to_json(F.struct(*[_value(c) for c in ["dc_code", "dc_name", "rdc_code", "rdc_name",
                                                            "lead_time_rdc", "inventory_cap_value_rdc",
                                                            "franchise_name", "lead_time_fc",
                                                            "inventory_cap_value_fc"]])).alias("vals")))
@@ -199,7 +215,10 @@ def _apply_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def ingest_counts(accepted: DataFrame) -> DataFrame:
-    """Rows given, applied and failed per request when applied in arrival order."""
+    """Rows given, applied and failed per request when applied in arrival order.
+
+    Accepted insert requests of keyed targets without any item count zero rows.
+    """
     items = _keyed_items(accepted)
     last = items.groupBy("payload_id", "target", "key").agg(F.max("item_pos").alias("_last"))
     items = items.join(last, on=["payload_id", "target", "key"], how="inner").withColumn(
@@ -211,6 +230,9 @@ def ingest_counts(accepted: DataFrame) -> DataFrame:
         _apply_in_order, APPLY_SCHEMA)
     counts = applied.groupBy("payload_id", "target").agg(
         F.count(F.lit(1)).alias("rows_given"), F.sum("applied").cast("bigint").alias("rows_applied"))
+    keyed = [target for target, (_, keys) in TARGET_COLUMNS.items() if keys] + [NESTED_TARGET]
+    requests = accepted.filter((F.col("action") == "insert") & F.col("target").isin(keyed)).select("payload_id", "target")
+    counts = requests.join(counts, on=["payload_id", "target"], how="left").fillna(0, ["rows_given", "rows_applied"])
     return counts.select("payload_id", "target", "rows_given", "rows_applied",
                          (F.col("rows_given") - F.col("rows_applied")).alias("rows_failed"))
 

@@ -238,19 +238,20 @@ def current_vs_previous(stored: DataFrame, new: DataFrame, keys: list[str], valu
     stored month pm and new month nm: pm < nm, or pm = nm with a change,
     moves stored to previous and new to current; pm = nm unchanged keeps
     stored current with no previous; pm > nm keeps stored current and puts
-    the new values in previous. Null counts as '' / 0 when comparing.
+    the new values in previous. Null counts as '' / 0 when comparing values, and
+    a null key part (a shop outside the hierarchy) matches a null.
     """
     s = stored.select(*keys, F.col(month_col).alias("_pm"), *[F.col(f"current_{v}").alias(f"_s_{v}") for v in values],
                       F.lit(True).alias("_in_s"))
-    n = new.select(*keys, F.col(month_col).alias("_nm"), *[F.col(v).alias(f"_n_{v}") for v in values],
+    n = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(month_col).alias("_nm"), *[F.col(v).alias(f"_n_{v}") for v in values],
                    F.lit(True).alias("_in_n"))
-    j = s.join(n, on=keys, how="full_outer")
+    j = s.join(n, on=C.all_of([F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]), how="full_outer")
     pm = F.coalesce(F.col("_pm"), F.lit(dt.date(1990, 1, 1)))
     nm = F.coalesce(F.col("_nm"), F.lit(default_new_month) if default_new_month else F.col("_pm"))
     changed = C.any_of([C.differs_blank_equal(F.col(f"_s_{v}"), F.col(f"_n_{v}")) for v in values])
     fresh = (pm < nm) | ((pm == nm) & changed)
     same = (pm == nm) & ~changed
-    out = [*keys]
+    out = [F.coalesce(k, f"_k_{k}").alias(k) for k in keys]
     for v in values:
         out.append(F.when(fresh, F.col(f"_n_{v}")).otherwise(F.col(f"_s_{v}")).alias(f"current_{v}"))
         out.append(F.when(fresh, F.col(f"_s_{v}")).when(same, F.lit(None)).otherwise(F.col(f"_n_{v}")).alias(f"previous_{v}"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
-from shelfplan.operators.merge import update_from
+from shelfplan.operators.merge import and_guards, changed_guard, recency_guard, update_from
 from shelfplan.operators.persist import materialize
 from shelfplan.plans.forecast import ForecastInputs
 from shelfplan.plans.ingest import accepted_payloads, replacement_settings
@@ -398,19 +398,30 @@ def listing_tier_channels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mapping_refresh_from_master(spark: SparkSession, base: str, run_date=RUN_DATE) -> DataFrame:
-    """Mapping rows with changed master attributes pushed on (update only, recency guarded).
+    """Mapping rows with changed master attributes pushed on.
 
-    The stored mapping is the one of the previous month's run, so master
-    changes made since then are what the refresh pushes.
+    The stored mapping is the one of the previous month's run, with the master as it
+    stood then. A row changes only where its category or brand differs from today's
+    master and the master version is not older than the stored one.
     """
     r = ReportInputs(spark, base)
     prev_run = D.add_months(D.to_date(run_date), -1)
-    stored = article_shop_mapping(r.daily(), r.master, run_date=prev_run).withColumn(
-        "update_date", F.col("last_sales_date"))
-    attrs = r.master.select("article_code", "cat_mch3_code", "brand", "update_date")
+    versions = r.t.article_extract.filter(F.coalesce(C.parse_date("update_date") <= F.lit(prev_run), F.lit(True)))
+    stored = refreshable_mapping(article_shop_mapping(r.daily(), article_master(versions), run_date=prev_run), article_master(versions))
+    return refresh_mapping(stored, r.master)
+
+
+def refreshable_mapping(mapping: DataFrame, master: DataFrame) -> DataFrame:
+    """``mapping`` with the update date of the master version that its attributes come from."""
+    return mapping.drop("update_date").join(master.select("article_code", "update_date"), on="article_code", how="left")
+
+
+def refresh_mapping(stored: DataFrame, master: DataFrame) -> DataFrame:
+    attrs = master.select("article_code", "cat_mch3_code", "brand", "update_date")
     mapping_keys = stored.select("article_code", "franchise_code")
     src = mapping_keys.join(attrs, on="article_code", how="inner")
-    res = update_from(stored, src, ["article_code", "franchise_code"],
+    newer = and_guards(changed_guard(["cat_mch3_code", "brand"]), recency_guard())
+    res = update_from(stored, src, ["article_code", "franchise_code"], guard=newer,
                       update_columns=["cat_mch3_code", "brand", "update_date"])
     return res.table
 

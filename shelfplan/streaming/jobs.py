@@ -4,16 +4,17 @@ Each job reads its input folder as a file stream, keeps progress in a
 checkpoint folder and writes a result that a restart continues without
 applying anything twice:
 
-* ``ingest_upsert_stream``: each micro-batch of ingest requests is validated,
-  flattened and merged by key into a versioned table; the merge guard (newest
-  batch time wins, later arrival breaking ties) makes the result independent
-  of how the requests are cut into batches, and a batch id already applied
-  is skipped on replay.
-* ``dedupe_stream``: re-delivered billing lines are dropped with a 10-day
-  event-time watermark, so lines that arrive late but within that bound are
-  kept once.
-* ``daily_sales_stream``: a watermarked streaming aggregation per article,
-  shop and day in update mode; each batch upserts the changed days.
+* ``ingest_upsert_stream``: each micro-batch of ingest requests is validated and
+  flattened, and its newest row per key stored. The newest row over all batches is
+  the table (newest batch time, later arrival breaking ties), so the result does not
+  depend on how the requests are cut into batches.
+* ``dedupe_stream``: of re-delivered billing lines, those are stored that no earlier
+  batch has stored, however late they arrive; only the months of a batch are looked up.
+* ``daily_sales_stream``: each batch stores its own totals per article, shop and day,
+  and the table is their sum, so late lines update their day and no state is kept.
+
+Batches are stored side by side and published with a marker, so a batch that is
+replayed after a restart is not applied twice and no batch rewrites the table.
 
 Folders go below ``spark.checkpoint.dir`` (else the session's warehouse
 folder), both shared on a cluster.
@@ -22,19 +23,18 @@ folder), both shared on a cluster.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfplan.functions import clean as C
-from shelfplan.operators.merge import upsert
 from shelfplan.plans.ingest import flat_rdc_rows, validate_payloads
 from shelfplan.plans.sales import QTY, billing_lines, valid_sales
 from shelfplan.sources import store
 from shelfplan.sources.tables import Tables
 
-LATENESS = "10 days"
-
 
 def stream_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
@@ -68,83 +68,94 @@ RDC_STORE_COLUMNS = ["dc_code", "rdc_code", "dc_name", "rdc_name", "lead_time_rd
 RDC_KEYS = ["dc_code", "rdc_code"]
 
 
-def merge_rdc_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge one micro-batch of requests into the stored regional lead times and caps."""
-    spark = batch.sparkSession
-    if store.current_version(spark, f"{table_dir}/_batches/{batch_id}") is not None:
-        return
-    ok = validate_payloads(batch).filter("accepted").select("payload_id")
-    rows = flat_rdc_rows(batch.join(ok, on="payload_id", how="left_semi"))
+def append_batch(rows: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Add one micro-batch to a stored table, once: a batch that is there already is left as it is."""
+    if store.current_version(rows.sparkSession, f"{table_dir}/{batch_id}") is None:
+        store.write_version(rows, f"{table_dir}/{batch_id}", partition_by)
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All rows added to a stored table, or those of the batches before ``before``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = sorted(int(f.getPath().getName()) for f in fs.listStatus(root)) if fs.exists(root) else []
+    versions = [(i, store.current_version(spark, f"{table_dir}/{i}")) for i in ids if before is None or i < before]
+    paths = [f"{table_dir}/{i}/{v}" for i, v in versions if v]
+    parts = [spark.read.schema(schema).parquet(p) for p in paths]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def newest_rdc_rows(rows: DataFrame) -> DataFrame:
     order = F.struct("update_date", "received_at", "payload_id", "item_pos")
-    best = rows.groupBy(*RDC_KEYS).agg(F.max_by(F.struct(*RDC_STORE_COLUMNS), order).alias("r")).select("r.*")
-    stored = store.read_table(spark, table_dir)
-    if stored is None:
-        stored = spark.createDataFrame([], best.schema)
+    return rows.groupBy(*RDC_KEYS).agg(F.max_by(F.struct(*RDC_STORE_COLUMNS), order).alias("r")).select("r.*")
+
 
-    def newer(t, s):
-        return F.struct(t("update_date"), t("received_at"), t("payload_id"), t("item_pos")) <= \
-            F.struct(s("update_date"), s("received_at"), s("payload_id"), s("item_pos"))
-    merged = upsert(stored.select(*RDC_STORE_COLUMNS), best.select(*RDC_STORE_COLUMNS), RDC_KEYS, guard=newer).table
-    store.write_version(merged.coalesce(1), table_dir)
-    store.write_version(spark.range(1).select(F.lit(batch_id).alias("batch_id")), f"{table_dir}/_batches/{batch_id}")
+def add_rdc_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store the newest regional lead times and caps of one micro-batch of requests."""
+    ok = validate_payloads(batch).filter("accepted").select("payload_id")
+    append_batch(newest_rdc_rows(flat_rdc_rows(batch.join(ok, on="payload_id", how="left_semi"))), table_dir, batch_id)
 
 
 def ingest_upsert_stream(spark: SparkSession, payload_path: str, run_dir: str, max_files: int = 1) -> DataFrame:
     table_dir = f"{run_dir}/lead_time_cap_rdc"
     q = (_source(spark, payload_path, max_files).writeStream
-         .foreachBatch(lambda df, bid: merge_rdc_batch(df, table_dir, bid))
+         .foreachBatch(lambda df, bid: add_rdc_batch(df, table_dir, bid))
          .option("checkpointLocation", f"{run_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    out = store.read_table(spark, table_dir)
-    return out.select("dc_code", "rdc_code", "dc_name", "rdc_name", "lead_time_rdc", "inventory_cap_value_rdc",
+    schema = flat_rdc_rows(spark.read.parquet(payload_path).limit(0)).select(*RDC_STORE_COLUMNS).schema
+    return newest_rdc_rows(read_batches(spark, table_dir, schema)).select("dc_code", "rdc_code", "dc_name", "rdc_name", "lead_time_rdc", "inventory_cap_value_rdc",
                       "update_date")
 
 
 DEDUPE_OUTPUT = ["billing_no", "soff", "sale_order", "item_number", "article_id", "create_date", "sale_qty", "net_inc_tax"]
 
 
-def dedupe_stream(spark: SparkSession, sales_path: str, run_dir: str) -> DataFrame:
-    src = _source(spark, sales_path)
-    cols = src.columns
-    ev = src.withColumn("_event", C.parse_date("create_date").cast("timestamp")).filter(F.col("_event").isNotNull())
-    deduped = ev.withWatermark("_event", LATENESS).dropDuplicates([*cols, "_event"])
-    sink = f"{run_dir}/rows"
-    q = (deduped.select(*DEDUPE_OUTPUT).writeStream.format("parquet").outputMode("append")
-         .option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint")
-         .trigger(availableNow=True).start())
+def add_new_lines(batch: DataFrame, table_dir: str, batch_id: int, schema: StructType) -> None:
+    """Store the lines of a micro-batch that no earlier batch has stored.
+
+    Only the stored months that the batch touches are read.
+    """
+    lines = batch.withColumn("month", F.trunc(C.parse_date("create_date"), "month")).filter("month is not null").dropDuplicates()
+    months = [r.month for r in lines.select("month").distinct().collect()]
+    stored = read_batches(batch.sparkSession, table_dir, schema, before=batch_id).filter(F.col("month").isin(months))
+    same = C.all_of([F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in lines.columns])
+    append_batch(lines.alias("new").join(stored.alias("old"), same, "left_anti"), table_dir, batch_id, ["month"])
+
+
+def dedupe_stream(spark: SparkSession, sales_path: str, run_dir: str, max_files: int = 1) -> DataFrame:
+    """Every distinct dated billing line once, with all its columns, however the input is cut into files."""
+    source = _source(spark, sales_path, max_files)
+    schema = StructType([*source.schema.fields, StructField("month", DateType())])
+    table_dir = f"{run_dir}/lines"
+    q = (source.writeStream.foreachBatch(lambda df, bid: add_new_lines(df, table_dir, bid, schema))
+         .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return read_batches(spark, table_dir, schema).drop("month")
 
 
 DAILY_KEYS = ["article_code", "franchise_code", "data_date"]
 
 
-def merge_daily_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    spark = batch.sparkSession
-    if store.current_version(spark, f"{table_dir}/_batches/{batch_id}") is not None:
-        return
-    stored = store.read_table(spark, table_dir)
-    if stored is None:
-        stored = spark.createDataFrame([], batch.schema)
-    merged = upsert(stored, batch, DAILY_KEYS).table
-    store.write_version(merged.coalesce(1), table_dir)
-    store.write_version(spark.range(1).select(F.lit(batch_id).alias("batch_id")), f"{table_dir}/_batches/{batch_id}")
+def daily_totals(rows: DataFrame, qty: str, value: str) -> DataFrame:
+    return rows.groupBy(*DAILY_KEYS).agg(F.sum(qty).cast(QTY).alias("actual_sales_qty"), F.sum(value).cast(QTY).alias("actual_sales_value"))
 
 
 def daily_sales_stream(spark: SparkSession, sales_path: str, run_dir: str) -> DataFrame:
-    lines = valid_sales(billing_lines(_source(spark, sales_path))).filter(F.col("data_date").isNotNull())
-    lines = lines.withColumn("_event", F.col("data_date").cast("timestamp"))
-    agg = (lines.withWatermark("_event", LATENESS)
-           .groupBy("article_code", "franchise_code", "data_date")
-           .agg(F.sum("qty").cast(QTY).alias("actual_sales_qty"), F.sum("value").cast(QTY).alias("actual_sales_value")))
+    """Daily sales from the stored totals of each micro-batch: late lines count, and no state is kept."""
+    source = _source(spark, sales_path)
     table_dir = f"{run_dir}/daily"
-    q = (agg.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: merge_daily_batch(df, table_dir, bid))
-         .option("checkpointLocation", f"{run_dir}/checkpoint")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = valid_sales(billing_lines(batch)).filter(F.col("data_date").isNotNull())
+        append_batch(daily_totals(lines, "qty", "value"), table_dir, batch_id)
+
+    q = (source.writeStream.foreachBatch(add).option("checkpointLocation", f"{run_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return store.read_table(spark, table_dir).select(*DAILY_KEYS, "actual_sales_qty", "actual_sales_value")
+    schema = daily_totals(valid_sales(billing_lines(spark.createDataFrame([], source.schema))), "qty", "value").schema
+    return daily_totals(read_batches(spark, table_dir, schema), "actual_sales_qty", "actual_sales_value")
 
 
 # --------------------------------------------------------------------------- queries over a table folder
@@ -154,7 +165,7 @@ def stream_ingest_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_late_dedupe(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe_stream(spark, Tables(spark, base).path("sales_extract"), new_run_dir(spark, "dedupe"))
+    return dedupe_stream(spark, Tables(spark, base).path("sales_extract"), new_run_dir(spark, "dedupe")).select(*DEDUPE_OUTPUT)
 
 
 def stream_daily_sales(spark: SparkSession, base: str) -> DataFrame:

@@ -249,12 +249,49 @@ def _brute_counts(items: pd.DataFrame) -> dict:
 
 def test_ingest_counts_match_sequential_replay(spark, sf001):
     acc = I.accepted_payloads(Tables(spark, sf001).payloads)
-    items = I._keyed_items(acc).toPandas()
+    place = "format_string('%09d %09d %09d', item_pos.p1, item_pos.p2, item_pos.p3)"
+    items = I._keyed_items(acc).withColumn("item_pos", F.expr(place)).toPandas()
     want = _brute_counts(items)
     got = {r.payload_id: (r.rows_given, r.rows_applied) for r in I.ingest_counts(acc).collect()}
     assert got == want
 
 
+def _requests(spark, bodies):
+    """Made-up accepted insert requests (target, body), received one second apart."""
+    rows = [(i, target, "insert", dt.datetime(2024, 1, 1, 0, 0, i), None, json.dumps(body)) for i, (target, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, "payload_id long, target string, action string, received_at timestamp_ntz, update_date string, body string")
+
+
+def test_ingest_counts_of_large_nested_and_empty_requests(spark):
+    shop = lambda k, cap=1: {"franchise_code": f"s{k}", "franchise_name": "n", "lead_time_fc": 1, "inventory_cap_value_fc": cap}
+    hub = lambda shops, k=0: {"dc_code": f"d{k}", "dc_name": "n", "data_merge": [
+        {"rdc_code": "r", "rdc_name": "n", "lead_time_rdc": 1, "inventory_cap_value_rdc": 1, "data_merge": shops}]}
+    many_shops = [shop(k) for k in range(1001)] + [shop(0, 2)]
+    target = [{"cat_mch3_code": "A", "start_of_month": "2024-01-01", "sales_target_value": v} for v in (5, 5.0)]
+    acc = _requests(spark, [("lead_time_cap", [hub(many_shops)]), ("lead_time_cap", [hub([shop(5000 + k)], k) for k in range(2200)]),
+                            ("sales_target", []), ("sales_target", target[:1]), ("sales_target", target[1:])])
+    got = {r.payload_id: (r.rows_given, r.rows_applied, r.rows_failed) for r in I.ingest_counts(acc).collect()}
+    assert got == {0: (1002, 1001, 1), 1: (2200, 2200, 0), 2: (0, 0, 0), 3: (1, 1, 0), 4: (1, 0, 1)}
+
+
+def test_report_of_a_shop_without_hierarchy_has_one_row(spark):
+    schema = "article_code string, rdc_code string, start_of_month date"
+    stored = spark.createDataFrame([("1", None, dt.date(2024, 1, 1), "A")], schema + ", current_product_class string")
+    new = spark.createDataFrame([("1", None, dt.date(2024, 2, 1), "B"), ("2", None, dt.date(2024, 2, 1), "C")], schema + ", product_class string")
+    got = {tuple(r) for r in R.current_vs_previous(stored, new, ["article_code", "rdc_code"], ["product_class"]).collect()}
+    assert ("1", None, "B", "A", dt.date(2024, 2, 1)) in got and len(got) == 2
+
+
+def test_mapping_takes_only_newer_changed_attributes(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    mapping = spark.createDataFrame([(a, "s", "A", "X", day(9)) for a in "1234"], "article_code string, franchise_code string, cat_mch3_code string, brand string, last_sales_date date")
+    old = spark.createDataFrame([(a, day(2)) for a in "1234"], "article_code string, update_date date")
+    master = spark.createDataFrame([("1", "A", "Y", day(3)), ("2", "A", "X", day(3)), ("3", "B", "X", day(1))],
+                                   "article_code string, cat_mch3_code string, brand string, update_date date")
+    got = {r.article_code: (r.cat_mch3_code, r.brand, r.update_date) for r in RP.refresh_mapping(RP.refreshable_mapping(mapping, old), master).collect()}
+    assert got == {"1": ("A", "Y", day(3)), "2": ("A", "X", day(2)), "3": ("A", "X", day(2)), "4": ("A", "X", day(2))}
+
+
 def test_late_batches_match_replay(spark, sf001):
     acc = I.accepted_payloads(Tables(spark, sf001).payloads)
     pdf = acc.select("payload_id", "target", "received_at",

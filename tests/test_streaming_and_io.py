@@ -38,11 +38,21 @@ def test_dedupe_stream_keeps_each_distinct_row_once(spark, sf0001):
     out = J.dedupe_stream(spark, path, run_dir)
     src = Tables(spark, sf0001).sales_extract
     dated = src.filter(C.parse_date("create_date").isNotNull())
-    want = dated.distinct().select(*J.DEDUPE_OUTPUT)
+    want = dated.distinct()
     assert _rows(out) == _rows(want)
     assert _rows(J.dedupe_stream(spark, path, run_dir)) == _rows(out)
 
 
+def test_streams_do_not_depend_on_how_the_input_is_cut(spark, sf0001):
+    src = Tables(spark, sf0001).sales_extract
+    split = tempfile.mkdtemp(prefix="sales-files-") + "/sales"
+    src.union(src.limit(50)).repartition(4, F.rand(3)).write.parquet(split)
+    run_dir = tempfile.mkdtemp(prefix="stream-split-")
+    want = _rows(src.filter(C.parse_date("create_date").isNotNull()).distinct())
+    assert _rows(J.dedupe_stream(spark, split, run_dir)) == want
+    assert _rows(J.dedupe_stream(spark, split, run_dir)) == want
+
+
 def test_ingest_stream_is_batch_size_independent(spark, sf001):
     path = Tables(spark, sf001).path("payloads")
     one = J.ingest_upsert_stream(spark, path, tempfile.mkdtemp(prefix="stream-ingest-"))
