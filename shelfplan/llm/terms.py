@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Marks that never belong to a term; white space separates terms as well.
 MARKS = ".,;:!?()[]{}<>\"'=|/\\"
-MAX_BROADCAST_TERMS = 100_000
 
 
 def split_terms(text: str) -> list[str]:
@@ -23,12 +22,8 @@ def terms_of(text: Column) -> Column:
 def document_frequency(docs: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows (term, n_docs): in how many rows of ``docs`` each of the distinct ``terms`` occurs.
 
-    Terms that occur nowhere have no row. A set of terms small enough to broadcast, as its
-    count shows, sorts out all other words before anything is counted; a larger one is joined
-    to the counts of all words.
+    All words are counted before the terms are looked up, so that frequent terms cost a row
+    for each task and not for each document (Spark would move a semi join before the count). Terms that occur nowhere have no row.
     """
     words = docs.select(F.explode(F.array_distinct(terms_of(F.col(text_col)))).alias("term"))
-    if terms.count() <= MAX_BROADCAST_TERMS:
-        words = words.join(F.broadcast(terms), "term", "left_semi")
-        return words.groupBy("term").agg(F.count("*").alias("n_docs"))
-    return words.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms, "term", "left_semi")
+    return words.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms, "term")
