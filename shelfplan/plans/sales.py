@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfplan.functions import clean as C
@@ -206,8 +206,9 @@ def match_billing_to_orders(sales_extract: DataFrame, orders: DataFrame, master:
                             data_date=DATA_DATE, run_date=RUN_DATE) -> DataFrame:
     """First billing day of each order line, flagged and linked to its order date.
 
-    The first day per (order, shop, article) is a grouped ``min`` joined
-    back, not a window, so one huge order line never lands in one task.
+    The first day is a minimum over the billing days of one order line,
+    taken after the lines are summed up to days, so a window holds at most
+    one row for each day of the slice.
     """
     keys = ["sales_order_id", "franchise_code", "article_code"]
     billed = billed_order_lines(sales_extract).filter(F.col("data_date").between(
@@ -215,9 +216,9 @@ def match_billing_to_orders(sales_extract: DataFrame, orders: DataFrame, master:
     groups = billed.groupBy(*keys, "data_date").agg(
         F.sum("qty").cast(QTY).alias("actual_sales_qty"), F.sum("value").cast(QTY).alias("actual_sales_value"))
     groups = groups.join(master.select("article_code"), on="article_code", how="left_semi")
-    first = groups.groupBy(*keys).agg(F.min("data_date").alias("_first"))
+    groups = groups.withColumn("_first", F.min("data_date").over(Window.partitionBy(*keys)))
     order_date = orders.groupBy(*keys).agg(F.max("data_date").alias("_order_date"))
-    j = groups.join(first, on=keys, how="inner").join(order_date, on=keys, how="left")
+    j = groups.join(order_date, on=keys, how="left")
     is_first = F.col("data_date") == F.col("_first")
     return j.select(
         *keys, "data_date", "actual_sales_qty", "actual_sales_value",

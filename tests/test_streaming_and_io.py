@@ -12,6 +12,7 @@ from shelfplan.functions import clean as C
 from shelfplan.plans import sales as S
 from shelfplan.sources import store
 from shelfplan.sources.extracts import clean_extract, read_extract
+from shelfplan.sources.seeds import seed_table
 from shelfplan.sources.tables import Tables
 from shelfplan.streaming import jobs as J
 
@@ -115,3 +116,20 @@ def test_merge_into_is_idempotent(spark, sf0001):
     again = store.merge_into(daily, table_dir, ["article_code", "franchise_code", "data_date"], guard=guard)
     assert again.count() == 0
     assert _rows(store.read_table(spark, table_dir)) == _rows(daily)
+
+
+def test_seed_files_fill_a_table_once(spark):
+    folder = tempfile.mkdtemp(prefix="seeds-")
+    # Made-up records: a list, a single object, the text null, line ends, a long number and microseconds.
+    texts = ['[{"code": "a", "name": " x\\n\\"y\\" "}, {"code": "null", "amount": 1234567890123456.12345678}]',
+             '{"code": "ä", "at": "2024-01-02 03:04:05.678901", "amount": 0, "unknown": 1}']
+    for i, text in enumerate(texts):
+        with open(f"{folder}/{i}.json", "w", encoding="utf-8") as f:
+            f.write(text)
+    columns = "code string, name string, amount decimal(24,8), at timestamp_ntz"
+    table = tempfile.mkdtemp(prefix="seeded-")
+    first = seed_table(spark, folder, columns, table)
+    got = {(r.code, r.name, str(r.amount), str(r["at"])) for r in first.collect()}
+    assert got == {("a", ' x\n"y" ', "None", "None"), (None, None, "1234567890123456.12345678", "None"),
+                   ("ä", None, "0E-8", "2024-01-02 03:04:05.678901")}
+    assert seed_table(spark, folder, columns, table).count() == 3
