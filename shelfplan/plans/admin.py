@@ -17,6 +17,8 @@ from shelfplan.functions import dates as D
 from shelfplan.functions.hashing import hash32, hash64
 from shelfplan.plans.masters import article_master, franchise_master
 from shelfplan.plans.sales import RUN_DATE, billing_lines, daily_sales
+from shelfplan.session import output_dir
+from shelfplan.sources import store
 from shelfplan.sources.extracts import clean_extract
 from shelfplan.sources.tables import INPUT_TABLES, Tables
 
@@ -189,8 +191,13 @@ def advance_watermark(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backup_copy(spark: SparkSession, base: str) -> DataFrame:
-    """Rows that a backup of the target table holds (see ``sources.store.write_version``)."""
-    return Tables(spark, base).sales_targets
+    """Back up the targets as ``sales_targets_bk`` and return what the backup holds.
+
+    The backup is a new table version: readers see the earlier one until it is complete.
+    """
+    backup = f"{output_dir(spark)}/backups/sales_targets_bk"
+    version = store.write_version(Tables(spark, base).sales_targets, backup)
+    return spark.read.parquet(f"{backup}/{version}")
 
 
 def reshape_migration(spark: SparkSession, base: str) -> DataFrame:

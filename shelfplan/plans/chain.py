@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfplan.functions import dates as D
-from shelfplan.operators.merge import tolerance_guard, upsert
+from shelfplan.operators.merge import Guard, and_guards, changed_guard, recency_guard, tolerance_guard, upsert
 from shelfplan.operators.persist import materialize
-from shelfplan.plans import admin, forecast, ingest, masters, replenish, reports, sales, targets
+from shelfplan.plans import admin, forecast, ingest, masters, replenish, reports, sales, sales_history, targets
 from shelfplan.plans.masters import article_master
 from shelfplan.plans.sales import daily_sales
 from shelfplan.sources import store
@@ -96,6 +96,15 @@ class PlanningRun:
         return self.replenish.article_master()
 
 
+    def overridden(self, table: DataFrame, tier: str, kind: str) -> DataFrame:
+        return replenish.with_overrides(table, self.t.manual_overrides, tier, kind)
+
+    def valued_sales(self) -> DataFrame:
+        replacements = ingest.replacement_settings(ingest.accepted_payloads(self.t.payloads), self.master)
+        return sales_history.valued_daily_sales(self.replenish.daily(), masters.article_prices(self.t.price_extract, self.master),
+                                                masters.best_vendor(self.t.vendor_extract, self.master), replacements)
+
+
 # Steps of the nightly refresh in dependency order: name and builder over the shared run inputs.
 NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
     ("article_master", lambda r: r.master),
@@ -106,6 +115,7 @@ NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
     ("date_master", lambda r: masters.date_master(r.spark, r.t.sales_extract)),
     ("grouping_rules", lambda r: masters.grouping_rules(r.t.grouping_extract)),
     ("daily_sales", lambda r: r.replenish.daily()),
+    ("daily_sales_valued", lambda r: r.valued_sales()),
     ("sales_without_master", lambda r: sales.sales_without_master(r.t.sales_extract, r.master)),
     ("monthly_sales_category", lambda r: r.forecast.monthly()),
     ("sales_orders", lambda r: sales.sales_orders_article(r.t.order_extract, r.master)),
@@ -115,20 +125,43 @@ NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
     ("article_target", lambda r: r.targets.article_from_category_shop()),
     ("category_forecast", lambda r: r.forecast.category()),
     ("article_forecast", lambda r: r.forecast.article()),
-    ("abc_class_fc", lambda r: replenish.abc_output(r.replenish.classes("fc"), "fc")),
-    ("min_max_fc", lambda r: r.replenish.min_max("fc")),
+    ("abc_class_fc", lambda r: replenish.abc_output(r.overridden(r.replenish.classes("fc"), "fc", "class"), "fc", "manual_class")),
+    ("min_max_fc", lambda r: r.overridden(r.replenish.min_max("fc"), "fc", "min_max")),
+    ("manual_overrides", lambda r: replenish.versioned_overrides(r.t.manual_overrides)),
     ("report_sales", lambda r: reports.sales_week_month(r.replenish.daily(), r.master, r.replenish.shops)),
     ("payload_check", lambda r: ingest.validate_payloads(r.t.payloads)),
     ("watermarks", lambda r: admin.watermarks(r.t)),
 ]
 
 
+# Stored tables that keep the rows a run does not touch: their key, and when a stored row is updated
+# (None: when any column differs). The other tables are replaced as a whole.
+SALES_CHANGED = tolerance_guard(["actual_sales_qty", "actual_sales_value"])
+MERGED_TABLES: dict[str, tuple[list[str], Guard | None]] = {
+    "article_master": (["article_code"], recency_guard()),
+    "article_price": (["article_code"], None),
+    "article_vendor": (["article_code"], None),
+    "article_vendor_master": (["vendor_code", "article_code"], None),
+    "franchise_master": (["franchise_code", "franchise_priority"], None),
+    "date_master": (["data_date"], lambda stored, new: F.lit(False)),
+    "grouping_rules": (["table_map_key"], and_guards(recency_guard(), changed_guard(["cat_group_id"]))),
+    "daily_sales": (DAILY_KEYS, SALES_CHANGED),
+    "daily_sales_valued": (DAILY_KEYS, None),
+    "sales_without_master": (DAILY_KEYS, SALES_CHANGED),
+    "monthly_sales_category": (["cat_mch3_code", "start_of_month"], SALES_CHANGED),
+    "sales_orders": (["franchise_code", "article_code", "sales_order_id", "data_date"], None),
+    "abc_class_fc": (["article_code", "franchise_code", "start_of_month"], None),
+    "min_max_fc": (["article_code", "franchise_code", "start_of_month"], None),
+}
+
+
 def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS, out_dir: str | None = None) -> DataFrame:
     """Run the steps in order and stop at the first failure; one log row per step run.
 
-    With ``out_dir`` each step's result is written as a new version of
-    ``<out_dir>/<step>`` (readers keep seeing the previous version until the
-    new one is complete); otherwise each result is only computed and counted.
+    With ``out_dir`` each step's result is merged into the table ``<out_dir>/<step>``
+    or replaces it (see ``MERGED_TABLES``), and the log counts the rows that this
+    inserted or changed. Readers keep seeing the previous version until the
+    new one is complete. Otherwise each result is only computed and counted.
     """
     run = PlanningRun(spark, base)
     log = []
@@ -136,7 +169,9 @@ def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS, out_dir: str
         start = time.time()
         try:
             df = build(run)
-            if out_dir:
+            if out_dir and name in MERGED_TABLES:
+                n = store.merge_into(df, f"{out_dir}/{name}", *MERGED_TABLES[name]).count()
+            elif out_dir:
                 store.write_version(df, f"{out_dir}/{name}")
                 n = store.read_table(spark, f"{out_dir}/{name}").count()
             else:

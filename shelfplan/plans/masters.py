@@ -145,6 +145,14 @@ def article_vendor_master(vendor_extract: DataFrame) -> DataFrame:
     return pick_latest(rows, ["vendor_code", "article_code"], ["_create", "_update"]).drop("_create", "_update")
 
 
+def vendor_names(vendor_extract: DataFrame) -> DataFrame:
+    """Newest name of each vendor."""
+    named = vendor_extract.select(F.trim("vendor_code").alias("vendor_code"), C.blank_to_null("vendor_name").alias("vendor_name"),
+                                  C.parse_date("create_date").alias("_create"), C.parse_date("update_date").alias("_update"))
+    return named.filter("vendor_name is not null").groupBy("vendor_code").agg(
+        F.max_by("vendor_name", F.struct("_create", "_update", "vendor_name")).alias("vendor_name"))
+
+
 # --------------------------------------------------------------------------- shop hierarchy
 
 def franchise_master(tier_caps: DataFrame) -> DataFrame:
@@ -250,15 +258,14 @@ def assign_group_by_price(master: DataFrame, prices: DataFrame, rules: DataFrame
     """Group of each price-grouped article: the rule whose (min, max] holds its price.
 
     Range join: equi-join on the fine category, the price test as a post
-    filter; the rules table is tiny and broadcast.
+    filter.
     """
     arts = (master.filter(F.col("cat_mch3_code").isin(*categories))
             .join(prices.select("article_code", "sales_price"), on="article_code", how="left")
             .withColumn("sales_price", F.coalesce("sales_price", F.lit(0).cast(C.AMOUNT))))
-    r = rules.filter(F.col("tile_size").isNull() & F.col("sales_price_min").isNotNull()
-                     & F.col("sales_price_max").isNotNull()).select(
+    r = rules.filter(F.col("sales_price_min").isNotNull() & F.col("sales_price_max").isNotNull()).select(
         "cat_mc_code", "cat_group_id", F.col("sales_price_min").alias("_min"), F.col("sales_price_max").alias("_max"))
-    m = arts.join(F.broadcast(r), on="cat_mc_code", how="inner").filter(
+    m = arts.join(r, on="cat_mc_code", how="inner").filter(
         (F.col("sales_price") > F.col("_min")) & (F.col("sales_price") <= F.col("_max")))
     return pick_any(m.select("article_code", "cat_group_id"), ["article_code"])
 
@@ -274,7 +281,7 @@ def assign_group_by_size(master: DataFrame, rules: DataFrame,
     r = rules.filter(F.col("tile_size").isNotNull() | (F.col("sales_price_min").isNull()
                                                         & F.col("sales_price_max").isNull())).select(
         "cat_mc_code", "cat_group_id", F.coalesce(F.col("tile_size"), F.lit("")).alias("_size"))
-    m = arts.join(F.broadcast(r), on=["cat_mc_code", "_size"], how="inner")
+    m = arts.join(r, on=["cat_mc_code", "_size"], how="inner")
     return pick_any(m.select("article_code", "cat_group_id"), ["article_code"])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,7 +105,8 @@ def abc_tier(daily: DataFrame, counts: DataFrame, master: DataFrame, shops: Data
     return abc_classes(pairs, tier, a, b).withColumn("start_of_month", F.lit(month))
 
 
-def abc_output(classes: DataFrame, tier: str) -> DataFrame:
+def abc_output(classes: DataFrame, tier: str, *more: str) -> DataFrame:
+    """Class table of a tier, with the columns ``more`` at the end."""
     qty = "decimal(38,8)"
     base = [F.col("article_code")]
     if tier == "fc":
@@ -118,7 +120,7 @@ def abc_output(classes: DataFrame, tier: str) -> DataFrame:
         extra = [F.col("n_units").alias("distinct_pairs")]
     return classes.select(*base, "start_of_month", F.col("value").cast(qty).alias("actual_sales_value"),
                           F.col("qty").cast(qty).alias("actual_sales_qty"), *extra,
-                          "class_by_value", "class_by_qty", "class_by_order")
+                          "class_by_value", "class_by_qty", "class_by_order", *more)
 
 
 def min_max(classes: DataFrame, shops: DataFrame, levels: DataFrame, mos: DataFrame | None, tier: str,
@@ -287,19 +289,50 @@ def pending_overrides(overrides: DataFrame, kind: str) -> DataFrame:
     return j.withColumn("adjust_version", (F.coalesce("_top", F.lit(0)) + 1).cast("smallint")).drop("_top")
 
 
+def _manual_values(kind: str) -> list[F.Column]:
+    """Planner values of an override row ``r``: a valid class, or the limits above 0, rounded up."""
+    if kind == "class":
+        cls = F.upper(F.trim("r.manual_class"))
+        return [F.when(cls.isin("A", "B", "C"), cls).alias("manual_class")]
+    return [F.when(F.col(f"r.{c}") > 0, F.ceil(f"r.{c}")).cast("decimal(20,0)").alias(c) for c in ("manual_min", "manual_max")]
+
+
 def manual_class(overrides: DataFrame) -> DataFrame:
-    p = pending_overrides(overrides, "class")
-    cls = F.upper(F.trim("r.manual_class"))
-    return p.select(*OVERRIDE_KEYS, F.when(cls.isin("A", "B", "C"), cls).alias("manual_class"), "adjust_version")
+    return pending_overrides(overrides, "class").select(*OVERRIDE_KEYS, *_manual_values("class"), "adjust_version")
 
 
 def manual_min_max(overrides: DataFrame) -> DataFrame:
-    p = pending_overrides(overrides, "min_max")
+    return pending_overrides(overrides, "min_max").select(*OVERRIDE_KEYS, *_manual_values("min_max"), "adjust_version")
+
 
-    def up(c):
-        return F.when(F.col(c) > 0, F.ceil(F.col(c))).cast("decimal(20,0)")
-    return p.select(*OVERRIDE_KEYS, up("r.manual_min").alias("manual_min"), up("r.manual_max").alias("manual_max"),
-                    "adjust_version")
+def with_overrides(table: DataFrame, overrides: DataFrame, tier: str, kind: str) -> DataFrame:
+    """``table`` with the planner's class or limits of the same tier key and month, null where there are none.
+
+    A pending override counts before applied ones and a later version before an earlier one, so
+    a value that was set once is still there when the table is computed again.
+    """
+    keys = [*TIER_KEYS[tier], "article_code", "start_of_month"]
+    values = ["manual_class", "manual_min", "manual_max"]
+    newest = (overrides.filter(F.col("kind") == kind)
+              .select(*_tier_key_cols(), "start_of_month", "adjust_version", "update_date", *values)
+              .filter(F.col("tier") == tier).groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys])
+              .agg(F.max_by(F.struct(*values), F.struct(F.col("adjust_version") == -1, "adjust_version", "update_date", *values)).alias("r")))
+    manual = newest.select(*[f"_k_{k}" for k in keys], *_manual_values(kind))
+    same = C.all_of([F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    return table.join(manual, same, "left").drop(*[f"_k_{k}" for k in keys])
+
+
+def versioned_overrides(overrides: DataFrame) -> DataFrame:
+    """All overrides, the pending ones marked with the version that they get when they are applied."""
+    keys = [*OVERRIDE_KEYS, "kind"]
+    versions = reduce(DataFrame.union, [
+        pending_overrides(overrides, kind).select(*[F.col(k).alias(f"_k_{k}") for k in OVERRIDE_KEYS], F.lit(kind).alias("_k_kind"),
+                                                  F.col("adjust_version").alias("_version")) for kind in ("class", "min_max")])
+    keyed = overrides.select("*", F.struct(*_tier_key_cols(), "start_of_month", "kind").alias("_key"))
+    same = C.all_of([F.col(f"_key.{k}").eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    applied = F.when(F.col("adjust_version") == -1, F.col("_version"))
+    return (keyed.join(versions, same, "left").withColumn("adjust_version", F.coalesce(applied, "adjust_version"))
+            .select(*overrides.columns))
 
 
 # --------------------------------------------------------------------------- queries over a table folder

@@ -18,7 +18,7 @@ from shelfplan.operators.persist import materialize
 from shelfplan.plans.forecast import ForecastInputs
 from shelfplan.plans.ingest import accepted_payloads, replacement_settings
 from shelfplan.plans.masters import (article_master, article_prices, article_vendor_master, assign_group_by_price,
-                                     assign_group_by_size, best_vendor, franchise_master, grouping_rules)
+                                     assign_group_by_size, best_vendor, franchise_master, grouping_rules, vendor_names)
 from shelfplan.plans.sales import RUN_DATE, QTY, article_shop_mapping, daily_sales, monthly_sales_category
 from shelfplan.plans.targets import TargetInputs, allocate_category_target, current_previous
 from shelfplan.sources.tables import Tables
@@ -151,19 +151,22 @@ def dense_ids(df: DataFrame, id_col: str = "listing_id") -> DataFrame:
     return j.withColumn(id_col, (F.col("_off") + local + 1).cast("bigint")).drop("_mid", "_pid", "_off")
 
 
-def vendor_listing(vendor_master: DataFrame, vendor_best: DataFrame, master: DataFrame, run_date=RUN_DATE) -> DataFrame:
-    """Vendor-channel slice of the listing: newest vendor record per pair, inactive ones without quantities."""
-    run = D.to_date(run_date)
-    v = vendor_master.join(master.select("article_code"), on="article_code", how="left_semi")
-    names = vendor_best.select("vendor_code", "vendor_name").filter(F.col("vendor_code").isNotNull())
-    names = names.groupBy("vendor_code").agg(F.max("vendor_name").alias("channel_name"))
-    active = F.coalesce(F.col("purchase_end") >= F.lit(run), F.lit(True)) & F.coalesce(
-        F.col("purchase_start") <= F.lit(run), F.lit(True))
-    j = v.join(names, on="vendor_code", how="left")
-    return j.select(F.col("vendor_code").alias("channel_code"), F.lit("vendor").alias("channel_type"), "article_code",
-                    "channel_name", F.when(active, "Y").otherwise("N").alias("active_flag"),
-                    F.when(active, F.col("purchase_price")).alias("purchase_price"),
-                    F.when(active, F.col("discount_1")).alias("discount_1"))
+LISTED_ATTRIBUTES = ["article_name", "cat_mch3_code", "cat_mch2_code", "cat_mch1_code", "brand"]
+
+
+def vendor_listing(vendor_master: DataFrame, names: DataFrame, master: DataFrame) -> DataFrame:
+    """Vendor-channel slice of the listing: newest vendor record per pair.
+
+    Vendors keep no stock, so the quantities are 0 for articles that can be sold (standard,
+    ready or out of stock) and empty for the others.
+    """
+    active = F.coalesce((F.lower("bss_item_flag") == "standard") & F.lower("bss_item_status").isin("ready", "out of stock"), F.lit(False))
+    articles = master.select("article_code", *LISTED_ATTRIBUTES, active.alias("_active"))
+    no_stock = F.when(F.col("_active"), F.lit(0)).cast("bigint")
+    return vendor_master.join(articles, on="article_code").join(names, on="vendor_code", how="left").select(
+        F.col("vendor_code").alias("channel_code"), F.lit("vendor").alias("channel_type"), "article_code",
+        F.col("vendor_name").alias("channel_name"), *LISTED_ATTRIBUTES, F.when(F.col("_active"), "Y").otherwise("N").alias("active_flag"),
+        "purchase_price", "discount_1", no_stock.alias("min_qty"), no_stock.alias("max_qty"))
 
 
 # --------------------------------------------------------------------------- queries over a table folder
@@ -382,7 +385,7 @@ def renumber_listing_ids(spark: SparkSession, base: str) -> DataFrame:
 def listing_vendor_channel(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     master = article_master(t.article_extract)
-    return vendor_listing(article_vendor_master(t.vendor_extract), best_vendor(t.vendor_extract, master), master)
+    return vendor_listing(article_vendor_master(t.vendor_extract), vendor_names(t.vendor_extract), master)
 
 
 def listing_tier_channels(spark: SparkSession, base: str) -> DataFrame:
@@ -394,7 +397,10 @@ def listing_tier_channels(spark: SparkSession, base: str) -> DataFrame:
         mm = ri.min_max(tier)
         parts.append(mm.select(F.col(code).alias("channel_code"), F.lit(tier).alias("channel_type"), "article_code",
                                "product_class", "safety_stock", "min_qty", "max_qty"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    articles = ri.article_master().select("article_code", *LISTED_ATTRIBUTES)
+    return rows.join(articles, on="article_code").join(channels(ri.shops), on=["channel_code", "channel_type"], how="left").select(
+        "channel_code", "channel_type", "article_code", "channel_name", *LISTED_ATTRIBUTES, "product_class", "safety_stock", "min_qty", "max_qty")
 
 
 def mapping_refresh_from_master(spark: SparkSession, base: str, run_date=RUN_DATE) -> DataFrame:

@@ -6,6 +6,6 @@ WITH a AS (
 )
 SELECT a.article_code, max(g.cat_group_id) AS cat_group_id
 FROM a JOIN grouping g ON g.cat_mc_code = a.cat_mc_code
-WHERE g.tile_size IS NULL AND g.sales_price_min IS NOT NULL AND g.sales_price_max IS NOT NULL
+WHERE g.sales_price_min IS NOT NULL AND g.sales_price_max IS NOT NULL
   AND a.sales_price > g.sales_price_min AND a.sales_price <= g.sales_price_max
 GROUP BY a.article_code

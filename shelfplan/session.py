@@ -61,6 +61,12 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def output_dir(spark: SparkSession) -> str:
+    """Folder for tables that a job keeps: that of ``spark.checkpoint.dir``, else the session's warehouse folder."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

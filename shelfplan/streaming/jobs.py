@@ -32,18 +32,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 from shelfplan.functions import clean as C
 from shelfplan.plans.ingest import flat_rdc_rows, validate_payloads
 from shelfplan.plans.sales import QTY, billing_lines, valid_sales
+from shelfplan.session import output_dir
 from shelfplan.sources import store
 from shelfplan.sources.tables import Tables
 
 
-def stream_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
-        or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    return f"{stream_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{output_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 
 def _source(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:

@@ -326,6 +326,40 @@ def test_nightly_chain_writes_every_step(spark, sf0001):
     assert all(r.status == "success" for r in log)
     for r in log:
         assert store.read_table(spark, f"{out}/{r.step}").count() == r.rows_written
+    # The same inputs again change no row of the merged tables.
+    again = {r.step: (r.status, r.rows_written) for r in chain.run_chain(spark, sf0001, out_dir=out).collect()}
+    assert {again[name] for name in chain.MERGED_TABLES} == {("success", 0)}
+
+
+def test_planner_overrides_stay_when_a_table_is_computed_again(spark):
+    month = dt.date(2024, 6, 1)
+    at = dt.datetime(2024, 6, 2)
+    # Made-up overrides: an applied class with a newer pending one, an applied limit, another month.
+    overrides = spark.createDataFrame(
+        [("class", "fc", "a ", "D", "R", "S", month, 1, at, "b", None, None), ("class", "fc", "a", "D", "R", "S", month, -1, at, " c", None, None),
+         ("min_max", "fc", "a", "D", "R", "S", month, 2, at, None, 1.2, -3.0), ("class", "fc", "b", "D", "R", "S", dt.date(2024, 5, 1), 1, at, "A", None, None)],
+        "kind string, tier string, article_code string, dc_code string, rdc_code string, franchise_code string, start_of_month date, "
+        "adjust_version int, update_date timestamp, manual_class string, manual_min double, manual_max double")
+    table = spark.createDataFrame([("a", "D", "R", "S", month), ("b", "D", "R", "S", month)],
+                                  "article_code string, dc_code string, rdc_code string, franchise_code string, start_of_month date")
+    applied = R.versioned_overrides(overrides)
+    assert sorted(r.adjust_version for r in applied.collect()) == [1, 1, 2, 2]
+    for known in (overrides, applied):
+        classes = {r.article_code: r.manual_class for r in R.with_overrides(table, known, "fc", "class").collect()}
+        assert classes == {"a": "C", "b": None}
+    limits = {r.article_code: (r.manual_min, r.manual_max) for r in R.with_overrides(table, applied, "fc", "min_max").collect()}
+    assert limits == {"a": (2, None), "b": (None, None)}
+
+
+def test_vendor_listing_shows_articles_that_cannot_be_sold_without_quantities(spark):
+    vendors = spark.createDataFrame([("v", "a", 2.0, 1.0), ("w", "b", 3.0, 1.0)], "vendor_code string, article_code string, purchase_price double, discount_1 double")
+    names = spark.createDataFrame([("v", "Vendor")], "vendor_code string, vendor_name string")
+    master = spark.createDataFrame([("a", "A", "Standard", "Ready"), ("b", "B", "Standard", "Inactive")],
+                                   "article_code string, article_name string, bss_item_flag string, bss_item_status string")
+    for c in RP.LISTED_ATTRIBUTES[1:]:
+        master = master.withColumn(c, F.lit("x"))
+    got = {(r.channel_code, r.channel_name, r.article_name, r.active_flag, r.min_qty, r.max_qty) for r in RP.vendor_listing(vendors, names, master).collect()}
+    assert got == {("v", "Vendor", "A", "Y", 0, 0), ("w", None, "B", "N", None, None)}
 
 
 def test_runs_for_dates_equal_one_full_run(spark, sf0001):
