@@ -281,12 +281,17 @@ def late_batches(accepted: DataFrame) -> DataFrame:
 
     A late request never raises the running maximum, so "newest batch of
     earlier accepted requests" equals the running maximum over all earlier
-    requests of the target.
+    requests of the target. It is taken over days first and then within
+    each day, so no task holds all requests of a target.
     """
     p = accepted.select("payload_id", "target", "received_at",
                         batch_time(F.col("update_date"), F.col("received_at")).alias("batch_time"))
-    w = Window.partitionBy("target").orderBy("received_at", "payload_id").rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("newest_before", F.max("batch_time").over(w))
+    p = p.withColumn("_day", F.to_date("received_at"))
+    earlier_days = Window.partitionBy("target").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = p.groupBy("target", "_day").agg(F.max("batch_time").alias("_newest"))
+    days = days.select("target", "_day", F.max("_newest").over(earlier_days).alias("_before_day"))
+    same_day = Window.partitionBy("target", "_day").orderBy("received_at", "payload_id").rowsBetween(Window.unboundedPreceding, -1)
+    p = p.join(days, ["target", "_day"]).withColumn("newest_before", F.greatest("_before_day", F.max("batch_time").over(same_day)))
     return p.filter(F.col("batch_time") < F.col("newest_before")).select(
         "payload_id", "target", "batch_time", "newest_before")
 
