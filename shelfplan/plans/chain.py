@@ -96,8 +96,12 @@ class PlanningRun:
         return self.replenish.article_master()
 
 
-    def overridden(self, table: DataFrame, tier: str, kind: str) -> DataFrame:
-        return replenish.with_overrides(table, self.t.manual_overrides, tier, kind)
+    def classes(self, tier: str) -> DataFrame:
+        classes = replenish.with_overrides(self.replenish.classes(tier), self.t.manual_overrides, tier, "class")
+        return replenish.abc_output(classes, tier, "manual_class")
+
+    def min_max(self, tier: str) -> DataFrame:
+        return replenish.with_overrides(self.replenish.min_max(tier), self.t.manual_overrides, tier, "min_max")
 
     def valued_sales(self) -> DataFrame:
         replacements = ingest.replacement_settings(ingest.accepted_payloads(self.t.payloads), self.master)
@@ -125,8 +129,12 @@ NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
     ("article_target", lambda r: r.targets.article_from_category_shop()),
     ("category_forecast", lambda r: r.forecast.category()),
     ("article_forecast", lambda r: r.forecast.article()),
-    ("abc_class_fc", lambda r: replenish.abc_output(r.overridden(r.replenish.classes("fc"), "fc", "class"), "fc", "manual_class")),
-    ("min_max_fc", lambda r: r.overridden(r.replenish.min_max("fc"), "fc", "min_max")),
+    ("abc_class_fc", lambda r: r.classes("fc")),
+    ("abc_class_rdc", lambda r: r.classes("rdc")),
+    ("abc_class_dc", lambda r: r.classes("dc")),
+    ("min_max_fc", lambda r: r.min_max("fc")),
+    ("min_max_rdc", lambda r: r.min_max("rdc")),
+    ("min_max_dc", lambda r: r.min_max("dc")),
     ("manual_overrides", lambda r: replenish.versioned_overrides(r.t.manual_overrides)),
     ("report_sales", lambda r: reports.sales_week_month(r.replenish.daily(), r.master, r.replenish.shops)),
     ("payload_check", lambda r: ingest.validate_payloads(r.t.payloads)),
@@ -151,7 +159,11 @@ MERGED_TABLES: dict[str, tuple[list[str], Guard | None]] = {
     "monthly_sales_category": (["cat_mch3_code", "start_of_month"], SALES_CHANGED),
     "sales_orders": (["franchise_code", "article_code", "sales_order_id", "data_date"], None),
     "abc_class_fc": (["article_code", "franchise_code", "start_of_month"], None),
+    "abc_class_rdc": (["article_code", "dc_code", "rdc_code", "start_of_month"], None),
+    "abc_class_dc": (["article_code", "dc_code", "start_of_month"], None),
     "min_max_fc": (["article_code", "franchise_code", "start_of_month"], None),
+    "min_max_rdc": (["article_code", "dc_code", "rdc_code", "start_of_month"], None),
+    "min_max_dc": (["article_code", "dc_code", "start_of_month"], None),
 }
 
 
