@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shelfplan.llm.terms import document_frequency
 from shelfplan.llm.workspace import stage, table
 
-MAX_LABELLED = 20_000
 MIN_PROBABILITY = 0.5
 MIN_WORD_DOCS = 3
 PLACEHOLDER = "[SECRET]"
@@ -83,23 +82,23 @@ def certain_labels(rated: DataFrame) -> DataFrame:
     return rated.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).filter("label is not null")
 
 
-def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 max_labelled: int = MAX_LABELLED) -> DataFrame:
+def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (doc_id, text_key, value, probability, is_secret), one per document and different candidate.
 
     ``labelled`` holds findings with ``FEATURES`` and a ``label`` of 0 or 1, by default those of
-    ``certain_labels``. The forest is trained on at most ``max_labelled`` of them, those with the
-    lowest hashes. With labels of one kind only there is nothing to learn, and every candidate
+    ``certain_labels``. The forest is trained on all of them: equal ones are one row, weighted by
+    their number. Each tree sees every row, since a sample of rows could miss a kind of finding
+    that is frequent but always looks the same. With labels of one kind only there is nothing to learn, and every candidate
     gets that label. Null texts have no candidates. ``text_key`` is the hash of the text, by which
     findings meet their texts where ids are null or repeat.
     """
     rated = stage(with_features(stage(candidates(docs, id_col, text_col), "candidates"), docs, text_col), "rated-candidates")
     labelled = certain_labels(rated) if labelled is None else labelled
-    training = stage(labelled.select("label", *FEATURES, F.xxhash64(*FEATURES, "label").alias("order")).orderBy("order").limit(max_labelled), "labelled-findings")
+    training = stage(labelled.groupBy("label", *FEATURES).agg(F.count("*").cast("double").alias("weight")), "labelled-findings")
     kinds = [r.label for r in training.select("label").distinct().limit(2).collect()]
     if len(kinds) == 2:
         features = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        forest = RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=7).fit(features.transform(training))
+        forest = RandomForestClassifier(labelCol="label", weightCol="weight", bootstrap=False, numTrees=20, maxDepth=6, seed=7).fit(features.transform(training))
         rated = forest.transform(features.transform(rated)).withColumn("probability", vector_to_array("probability")[1])
     else:
         rated = rated.withColumn("probability", F.lit(kinds[0] if kinds else 1.0))

@@ -62,6 +62,12 @@ def test_secrets_are_told_from_other_long_runs(make_docs, odd_docs, prose):
     assert secret_scan.redact_secrets(odd_docs.limit(0)).columns == odd_docs.columns
 
 
+def test_frequent_findings_that_look_alike_leave_room_for_others(make_docs):
+    texts = ["order 4929581734620183 sent " * 250, "token = \"9b1c7e02d4f86a35\" set " * 250] * 100
+    found = {(r.value, r.is_secret) for r in secret_scan.find_secrets(make_docs(texts)).collect()}
+    assert found == {("4929581734620183", False), ("9b1c7e02d4f86a35", True)}
+
+
 def test_items_are_found_wherever_they_stand(spark, make_docs, odd_docs, prose):
     questions = [(i, prose(12 + i % 30) + "?", prose(1 + i % 6)) for i in range(80)]
     items = spark.createDataFrame(questions + [(90, None, ""), (91, None, None)], "item_id long, question string, answer string")
