@@ -3,7 +3,9 @@
 Email addresses, IP addresses, card and phone numbers are found by their form. What stands
 beside them can reveal them as well, a name beside a phone number for instance. How much a
 term reveals is measured on the whole corpus: of the information needed to single out an
-identifier, -log p(identifier), a term gives log p(identifier | term) / p(identifier). Terms
+identifier, -log p(identifier), a term gives log p(identifier | term) / p(identifier). Most
+identifiers occur only once, so the same is measured for each kind of identifier as a whole: a
+term that is seldom seen except beside phone numbers gives away the one that it stands beside. Terms
 that give more than ``GENERALISE_FROM`` of it are replaced by what kind of word they are, and
 from ``REMOVE_FROM`` on they are removed.
 """
@@ -67,23 +69,23 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
 
 def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
     """The nearest words on both sides of each identifier, outside all identifiers."""
-    for _, start, end in spans:
+    for kind, start, end in spans:
         before = [(m.start() + max(0, start - 200), m.end() + max(0, start - 200)) for m in WORD.finditer(text[max(0, start - 200):start])]
         after = [(m.start() + end, m.end() + end) for m in WORD.finditer(text[end:end + 200])]
         for a, b in before[-NEAR_WORDS:] + after[:NEAR_WORDS]:
             if not any(a < e and s < b for _, s, e in spans):
-                yield {"identifier": text[start:end], "term": text[a:b].lower(), "start": a, "end": b}
+                yield {"kind": kind, "identifier": text[start:end], "term": text[a:b].lower(), "start": a, "end": b}
 
 
 FOUND = ("spans array<struct<kind string, start int, end int>>, "
-         "near array<struct<identifier string, term string, start int, end int>>")
+         "near array<struct<kind string, identifier string, term string, start int, end int>>")
 
 
 def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (row, doc_id, text_key, spans, near), one per input row; ``near`` holds the words beside the identifiers."""
     ship_package(docs.sparkSession)
     schema = pa.struct([("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                        ("near", pa.list_(pa.struct([("identifier", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
+                        ("near", pa.list_(pa.struct([("kind", pa.string()), ("identifier", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,21 +104,23 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def disclosure(near: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Rows (identifier, term, disclosed): the share of an identifier's information that a term gives.
+    """Rows (subject, term, disclosed): the share of a subject's information that a term gives.
 
-    Only pairs that occur together in ``MIN_TEXTS`` different texts are rated: equal texts are
-    one piece of evidence, and what stands together once may do so by chance.
+    Subjects are the identifiers and the kinds of identifiers. A single identifier is only rated with
+    terms that stand beside it in ``MIN_TEXTS`` different texts: equal texts are one piece of
+    evidence, and what stands together once may do so by chance. Kinds are rated with every term.
     """
     texts = F.count_distinct("text_key")
-    pairs = near.groupBy("identifier", "term").agg(texts.alias("together")).filter(F.col("together") >= MIN_TEXTS)
-    pairs = stage(pairs, "near-pairs")
-    of_identifier = near.groupBy("identifier").agg(texts.alias("n_identifier"))
+    together = lambda subject: near.groupBy(F.col(subject).alias("subject"), "term").agg(texts.alias("together"))
+    alone = lambda subject: near.groupBy(F.col(subject).alias("subject")).agg(texts.alias("n_subject"))
+    pairs = together("identifier").filter(F.col("together") >= MIN_TEXTS).join(alone("identifier"), "subject")
+    pairs = stage(pairs.unionByName(together("kind").join(F.broadcast(alone("kind")), "subject")), "near-pairs")
     of_term = document_frequency(docs, pairs.select("term").distinct(), text_col)
     total = docs.count()
-    given = F.log(F.col("together") * F.lit(float(total)) / (F.col("n_identifier") * F.greatest("n_docs", "together")))
-    return (pairs.join(of_identifier, "identifier").join(of_term, "term")
-            .withColumn("disclosed", given / F.greatest(F.log(F.lit(float(total)) / F.col("n_identifier")), F.lit(1e-9)))
-            .select("identifier", "term", "disclosed"))
+    given = F.log(F.col("together") * F.lit(float(total)) / (F.col("n_subject") * F.greatest("n_docs", "together")))
+    return (pairs.join(of_term, "term")
+            .withColumn("disclosed", given / F.greatest(F.log(F.lit(float(total)) / F.col("n_subject")), F.lit(1e-9)))
+            .select("subject", "term", "disclosed"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,7 +133,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = stage(find_identifiers(docs, id_col, text_col), "identifiers")
     near = found.select("row", "text_key", F.inline("near"))
     revealing = disclosure(near, docs, text_col).filter(F.col("disclosed") >= GENERALISE_FROM)
-    terms = (near.join(revealing, ["identifier", "term"]).groupBy("row", "start", "end").agg(F.max("disclosed").alias("disclosed"))
+    subjects = near.select("row", "term", "start", "end", F.explode(F.array("kind", "identifier")).alias("subject"))
+    terms = (subjects.join(revealing, ["subject", "term"]).groupBy("row", "start", "end").agg(F.max("disclosed").alias("disclosed"))
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosed"))).alias("terms")))
     return found.join(terms, "row", "left").select("doc_id", "spans", "terms")
 

@@ -41,6 +41,14 @@ def test_revealing_terms_are_found_and_redacted(make_docs, odd_docs, prose):
     assert personal_data.find_personal_data(odd_docs.limit(0)).count() == 0
 
 
+def test_names_beside_identifiers_seen_once_are_redacted(make_docs, prose):
+    names = ["Quendrix", "Ombalo", "Zuvaky", "Wipforth"]
+    texts = [f"{prose(5)} {name} +1 (555) 010-{k}{i}00 {prose(5)}" for k, name in enumerate(names) for i in range(1 + k)]
+    docs = make_docs(texts + [prose(60) for _ in range(90)])
+    found = personal_data.find_personal_data(docs).join(docs.select("doc_id", "text"), "doc_id")
+    assert not [r.text for r in personal_data.redact_texts(found).collect() if re.search("|".join(names), r.text)]
+
+
 def test_document_frequency_counts_documents_once(spark, make_docs):
     docs = make_docs(["Red red, blue", "(red)", "green", None])
     terms = spark.createDataFrame([("red",), ("blue",), ("none",)], "term string")
