@@ -52,16 +52,20 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(set_bits * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, fp), one per input row."""
+def _fingerprint_of(docs: DataFrame, text_col: str, shingle_words: int) -> Column:
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("long")
     def fp(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), fp(F.col(text_col).cast("binary")).alias("fp"))
+    return fp(F.col(text_col).cast("binary"))
+
+
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Rows (doc_id, fp), one per input row."""
+    return docs.select(F.col(id_col).alias("doc_id"), _fingerprint_of(docs, text_col, shingle_words).alias("fp"))
 
 
 def segment_counts(fp: Column) -> Column:
@@ -101,6 +105,14 @@ def near_pairs(fps: DataFrame) -> DataFrame:
             .select(F.col("a.fp").alias("u"), F.col("b.fp").alias("v")).distinct())
 
 
+def _rooted(of_docs: DataFrame, first_id: Column | None = None) -> DataFrame:
+    """Rows (fp, first_id, root), one per fingerprint of ``of_docs`` (doc_id, fp); linked ones share their root."""
+    nodes = of_docs.groupBy("fp").agg(F.min("doc_id").alias("first_id") if first_id is None else first_id)
+    components = connected_components(near_pairs(of_docs))
+    return (nodes.join(components, nodes.fp == components.node, "left")
+            .select("fp", "first_id", F.coalesce("component", "fp").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group of each document: rows (doc_id, fingerprint, component_id), one per input row.
@@ -113,10 +125,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     result; other columns are not read.
     """
     of_docs = stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = of_docs.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(near_pairs(of_docs))
-    rooted = (nodes.join(components, nodes.fp == components.node, "left")
-              .select("fp", "first_id", F.coalesce("component", "fp").alias("root")))
+    rooted = _rooted(of_docs)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fp", "component_id")
     return of_docs.join(groups, "fp").select(
@@ -124,13 +133,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose group has a smaller id; all columns stay.
+    """One row of ``docs``, that with the smallest id, of each group of near duplicates; all columns stay.
 
-    Documents with a null id stay. Rows that repeat an id stand for one document.
+    Rows are told apart by a key of their own, so ids may be null or repeat. A null id counts as
+    the smallest.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    extra = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("_extra_id")).distinct()
-    return docs.join(extra, docs[id_col] == F.col("_extra_id"), "left_anti")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = stage(docs.select(whole, F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                             _fingerprint_of(docs, text_col, SHINGLE_WORDS).alias("fp")), "fingerprinted-documents")
+    first = F.min(F.struct("doc_id", "row")).alias("first_id")
+    kept = _rooted(rows, first).groupBy("root").agg(F.min("first_id").alias("first_id")).select("first_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

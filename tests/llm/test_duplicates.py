@@ -72,3 +72,9 @@ def test_odd_rows_and_kept_documents(odd_docs, make_docs):
     texts = [r.text for r in kept.collect()]
     assert texts.count("same text again") == 1 and None in texts
     assert simhash.near_duplicate_groups(make_docs(["x"]).limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(make_docs, prose):
+    a, b, c, d = (prose(80) for _ in range(4))
+    docs = make_docs([a, a, b, b, c, a, d, d], [1, 1, None, None, 5, 7, 7, 8])
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted([a, b, c, d])
