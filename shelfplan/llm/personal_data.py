@@ -109,14 +109,15 @@ def disclosure(near: DataFrame, docs: DataFrame, text_col: str = "text") -> Data
     Subjects are the identifiers and the kinds of identifiers. A single identifier is only rated with
     terms that stand beside it in ``MIN_TEXTS`` different texts: equal texts are one piece of
     evidence, and what stands together once may do so by chance. Kinds are rated with every term.
+    All counts are of different texts.
     """
     texts = F.count_distinct("text_key")
     together = lambda subject: near.groupBy(F.col(subject).alias("subject"), "term").agg(texts.alias("together"))
     alone = lambda subject: near.groupBy(F.col(subject).alias("subject")).agg(texts.alias("n_subject"))
     pairs = together("identifier").filter(F.col("together") >= MIN_TEXTS).join(alone("identifier"), "subject")
     pairs = stage(pairs.unionByName(together("kind").join(F.broadcast(alone("kind")), "subject")), "near-pairs")
-    of_term = document_frequency(docs, pairs.select("term").distinct(), text_col)
-    total = docs.count()
+    of_term = document_frequency(docs, pairs.select("term").distinct(), text_col, equal_texts_once=True)
+    total = docs.select(F.xxhash64(text_col)).distinct().count()
     given = F.log(F.col("together") * F.lit(float(total)) / (F.col("n_subject") * F.greatest("n_docs", "together")))
     return (pairs.join(of_term, "term")
             .withColumn("disclosed", given / F.greatest(F.log(F.lit(float(total)) / F.col("n_subject")), F.lit(1e-9)))

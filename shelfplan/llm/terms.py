@@ -19,11 +19,15 @@ def terms_of(text: Column) -> Column:
     return F.split(F.translate(F.lower(text), MARKS, " " * len(MARKS)), r"\s+")
 
 
-def document_frequency(docs: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
+def document_frequency(docs: DataFrame, terms: DataFrame, text_col: str = "text", equal_texts_once: bool = False) -> DataFrame:
     """Rows (term, n_docs): in how many rows of ``docs`` each of the distinct ``terms`` occurs.
 
     All words are counted before the terms are looked up, so that frequent terms cost a row
     for each task and not for each document (Spark would move a semi join before the count). Terms that occur nowhere have no row.
+    With ``equal_texts_once``, rows with the same text count as one.
     """
-    words = docs.select(F.explode(F.array_distinct(terms_of(F.col(text_col)))).alias("term"))
+    words = docs.select(F.xxhash64(text_col).alias("text_key"), F.array_distinct(terms_of(F.col(text_col))).alias("words"))
+    if equal_texts_once:
+        words = words.groupBy("text_key").agg(F.first("words").alias("words"))
+    words = words.select(F.explode("words").alias("term"))
     return words.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms, "term")

@@ -49,6 +49,18 @@ def test_names_beside_identifiers_seen_once_are_redacted(make_docs, prose):
     assert not [r.text for r in personal_data.redact_texts(found).collect() if re.search("|".join(names), r.text)]
 
 
+def test_copies_do_not_change_what_a_term_discloses(make_docs, prose):
+    texts = [f"{prose(5)} Quendrix q@x.example {prose(5)}" for _ in range(3)] + [prose(60) for _ in range(40)]
+
+    def rated(docs):
+        near = personal_data.find_identifiers(docs).selectExpr("row", "text_key", "inline(near)")
+        return {(r.subject, r.term): round(r.disclosed, 9) for r in personal_data.disclosure(near, docs).collect()}
+
+    alone = rated(make_docs(texts))
+    assert alone["q@x.example", "quendrix"] == 1
+    assert rated(make_docs(texts + texts[:1] * 300 + texts[-1:] * 50)) == alone
+
+
 def test_document_frequency_counts_documents_once(spark, make_docs):
     docs = make_docs(["Red red, blue", "(red)", "green", None])
     terms = spark.createDataFrame([("red",), ("blue",), ("none",)], "term string")
