@@ -3,8 +3,9 @@
 Markup is stripped and the page becomes a list of lines, one for each block of text. The text
 lengths of a few neighbouring lines are summed in a sliding window. Where the sums surge, the
 main text begins; where they dive to nothing, it ends. Lines in menus, headers, footers,
-sidebars, notices, adverts, forms and comments carry no weight and are never kept. If a page
-marks its article, only lines inside it carry weight.
+sidebars, notices, adverts, forms and comments carry no weight and are never kept. Headings and paragraphs
+are kept wherever they stand, for a menu or an advert may part them from the rest of the main
+text. If a page marks its articles, the lines inside them are the main text, however short.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements whose end tag may be left out: the next block ends them.
 OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 MAIN_ELEMENTS = {"article", "main"}
+# Elements that mark a line as running text.
+TEXT_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"}
 
 
 def _is_aside(name: str, attributes: str) -> bool:
@@ -49,15 +52,15 @@ def _is_aside(name: str, attributes: str) -> bool:
     return any(ASIDE_WORDS & set(re.split(r"[^a-z0-9]+", "".join(m.groups("")).lower())) for m in NAMES.finditer(attributes))
 
 
-def page_lines(page: str) -> Iterator[tuple[str, bool, bool]]:
-    """The page's blocks of text in order: (text, in an aside, in a marked article)."""
+def page_lines(page: str) -> Iterator[tuple[str, bool, bool, bool]]:
+    """The page's blocks of text in order: (text, in an aside, in a marked article, a heading or paragraph)."""
     page = HIDDEN.sub(" ", page)
     parts: list[str] = []
-    aside, aside_depth, main_depth, at = "", 0, 0, 0
+    aside, aside_depth, main_depth, at, block = "", 0, 0, 0, ""
 
-    def line() -> Iterator[tuple[str, bool, bool]]:
+    def line() -> Iterator[tuple[str, bool, bool, bool]]:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            yield text, bool(aside), main_depth > 0
+            yield text, bool(aside), main_depth > 0, block in TEXT_ELEMENTS
         parts.clear()
 
     for tag in TAG.finditer(page):
@@ -70,6 +73,7 @@ def page_lines(page: str) -> Iterator[tuple[str, bool, bool]]:
         if name in INLINE and not starts_aside and name != aside or name in SPACES or not name:
             continue
         yield from line()
+        block = "" if closing else name
         if aside and aside in OPEN_ENDED and name not in INLINE:
             aside = ""
             starts_aside = not closing and name not in VOID and _is_aside(name, attributes)
@@ -85,21 +89,22 @@ def page_lines(page: str) -> Iterator[tuple[str, bool, bool]]:
 
 
 def main_text(page: str | None) -> str:
-    """The lines between surge and dive, joined by empty lines; an empty text if there are none."""
+    """The lines of the marked articles, else those between surge and dive and all headings and paragraphs.
+
+    They are joined by empty lines; the text is empty if there are none.
+    """
     lines = list(page_lines(page or ""))
-    if any(in_main and not aside for _, aside, in_main in lines):
-        lines = [(text, not in_main) for text, aside, in_main in lines if not (aside and in_main)]
-    else:
-        lines = [(text, aside) for text, aside, _ in lines]
-    weights = [0 if aside else len(text) for text, aside in lines]
+    if marked := [text for text, aside, in_main, _ in lines if in_main and not aside]:
+        return "\n\n".join(marked)
+    weights = [0 if aside else len(text) for text, aside, _, _ in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
     surge, kept, start = min(SURGE, max(sums, default=0) / 2), [], 0
     while start < len(sums):
         end = start
         while end < len(sums) and sums[end]:
             end += 1
-        if end > start and max(sums[start:end]) > surge:
-            kept += [text for text, aside in lines[start:end] if not aside]
+        surges = end > start and max(sums[start:end]) > surge
+        kept += [text for text, aside, _, is_text in lines[start:end] if not aside and (surges or is_text)]
         start = end + 1
     return "\n\n".join(kept)
 

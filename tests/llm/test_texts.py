@@ -131,6 +131,12 @@ def test_page_without_an_article_is_cut_at_surge_and_dive(prose):
     assert html_text.main_text(page) == "\n\n".join(body)
 
 
+def test_short_parts_of_the_main_text_stay(prose):
+    menu, body = "<nav>a</nav>" * 5, prose(60)
+    assert html_text.main_text(f"<h1>Title</h1>{menu}<p>{body}</p>{menu}<p>The end.</p>") == f"Title\n\n{body}\n\nThe end."
+    assert html_text.main_text(f"<article>{body}</article>{menu}<article>Brief.</article>") == f"{body}\n\nBrief."
+
+
 def test_odd_pages(spark):
     assert [html_text.main_text(p) for p in (None, "", "<p>", "plain", "<p>a<", "<" * 50_000, "<!-- open", "<p class='x>y'>z")] == [
         "", "", "", "plain", "a<", "<" * 50_000, "", "z"]
