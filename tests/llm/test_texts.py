@@ -88,6 +88,18 @@ def test_frequent_findings_that_look_alike_leave_room_for_others(make_docs):
     assert found == {("4929581734620183", False), ("9b1c7e02d4f86a35", True)}
 
 
+def test_keys_with_signs_and_short_passwords_are_secrets(make_docs, prose):
+    secrets = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "hunter2", "s3cr.et\\E!", "q9Zt/4Lm+Xv72bKd=="]
+    texts = [f"aws_secret_access_key = {secrets[0]} {prose(9)}", f"{prose(9)} password={secrets[1]}, {prose(9)}",
+             f"{prose(9)} \"passwd\": \"{secrets[2]}\" {prose(9)}", f"Token: {secrets[3]} {prose(9)}"]
+    harmless = [f"{prose(9)} https://www.shop.example/{w}/{w}/page{i}.html {10**15 + i} {prose(9)}" for i, w in enumerate(prose(40).split())]
+    harmless += [f"{prose(9)} Author: Smith wrote. The password: {w} {prose(9)}" for w in ["required"] * 5]
+    docs = make_docs(texts + harmless)
+    assert {r.value for r in secret_scan.find_secrets(docs).filter("is_secret").collect()} == set(secrets)
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert [clean[i] for i in range(len(clean))] == [t.replace(s, secret_scan.PLACEHOLDER) for t, s in zip(texts, secrets)] + harmless
+
+
 def test_items_are_found_wherever_they_stand(spark, make_docs, odd_docs, prose):
     questions = [(i, prose(12 + i % 30) + "?", prose(1 + i % 6)) for i in range(80)]
     items = spark.createDataFrame(questions + [(90, None, ""), (91, None, None)], "item_id long, question string, answer string")
