@@ -28,6 +28,8 @@ def document_frequency(docs: DataFrame, terms: DataFrame, text_col: str = "text"
     """
     words = docs.select(F.xxhash64(text_col).alias("text_key"), F.array_distinct(terms_of(F.col(text_col))).alias("words"))
     if equal_texts_once:
-        words = words.groupBy("text_key").agg(F.first("words").alias("words"))
+        # Joined, the words take half the room on their way between tasks.
+        joined = words.groupBy("text_key").agg(F.first(F.concat_ws(" ", "words")).alias("words"))
+        words = joined.withColumn("words", F.split("words", " "))
     words = words.select(F.explode("words").alias("term"))
     return words.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms, "term")
