@@ -17,8 +17,8 @@ def every_run(words):
             while i < n - q and words[i] == words[i + q]:
                 i += 1
             length = i - start + q
-            smaller = any(all(words[k] == words[k + d] for k in range(start, start + length - d)) for d in range(1, q))
-            if i > start and length >= max(24, 3 * q) and not smaller:
+            if i > start and length >= max(24, 3 * q) and not any(
+                    all(words[k] == words[k + d] for k in range(start, start + length - d)) for d in range(1, q)):
                 found.append((start, length, q))
             i += i == start
     return sorted(found, key=lambda r: (r[0], r[2]))
