@@ -27,6 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfplan.llm.slices import text_slices
 from shelfplan.llm.workspace import table
 from shelfplan.session import ship_package
 
@@ -34,9 +35,10 @@ from shelfplan.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 LONG_WORD = 500
-WORDS_PER_QUERY = 100_000
-ROWS_AT_ONCE = 1_000
-WORDS_KEPT = 400_000
+WORDS_PER_QUERY = 25_000
+SLICE_BYTES = 1 << 20
+# Words kept in memory, half of them with a space before them: at most about 60 MB in a worker.
+WORDS_KEPT = 200_000
 
 ENCODE_SQL = """
 WITH RECURSIVE parts(word, ids, best) AS (
@@ -89,9 +91,9 @@ class WordCodec:
                    merged=pa.array([m[1] for m in merges], pa.int32()))
         self._load("vocabulary", id=pa.array(self.ranks.values(), pa.int32()),
                    token=pa.array([t.decode("latin-1") for t in self.ranks]))
-        self.tokens: dict[str, bytes] = {}
-        self.tokens_after_space: dict[str, bytes] = {}
-        self.texts: dict[bytes, bytes] = {b"": b""}
+        # Token ids of each word and the bytes that they decode to.
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known_after_space: dict[str, tuple[bytes, bytes]] = {}
 
     def _load(self, name: str, **columns: pa.Array) -> None:
         self.db.register("loading", pa.table(columns))
@@ -133,21 +135,20 @@ class WordCodec:
 
     def learn(self, words: set[str], words_after_space: set[str]) -> None:
         """Encode and decode words not met before; ``words_after_space`` lack their leading space."""
-        words, words_after_space = words - self.tokens.keys(), words_after_space - self.tokens_after_space.keys()
+        words, words_after_space = words - self.known.keys(), words_after_space - self.known_after_space.keys()
         parts = {w: self.split(w) for w in words}
         parts_after_space = {w: [" " + w] if w.isalpha() else self.split(" " + w) for w in words_after_space}
         ids = self.encode_words(list({p for split in (parts, parts_after_space) for ps in split.values() for p in ps}))
-        for known, split in ((self.tokens, parts), (self.tokens_after_space, parts_after_space)):
-            known.update((w, ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps])) for w, ps in split.items())
-        new = list({self.tokens[w] for w in words} | {self.tokens_after_space[w] for w in words_after_space}
-                   - self.texts.keys())
-        if new:
-            self.texts.update(zip(new, self.decode(new)))
+        for known, split in ((self.known, parts), (self.known_after_space, parts_after_space)):
+            new = [ids[ps[0]] if len(ps) == 1 else b"".join([ids[p] for p in ps]) for ps in split.values()]
+            if new:
+                known.update(zip(split, zip(new, self.decode(new))))
 
     def forget(self) -> None:
-        """Keep memory bounded: words are only kept to save time."""
-        if len(self.tokens) + len(self.tokens_after_space) > WORDS_KEPT:
-            self.tokens, self.tokens_after_space, self.texts = {}, {}, {b"": b""}
+        """Bound the memory: the first words met, mostly the frequent ones, are kept to save time."""
+        for known in (self.known, self.known_after_space):
+            while len(known) > WORDS_KEPT // 2:
+                known.popitem()
 
 
 # A cut at a space is a cut of the split pattern too, unless more white space is beside it.
@@ -156,12 +157,12 @@ BESIDE_SPACE = re.compile(r" \s|\s | $")
 
 def round_trip(codec: WordCodec, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
     """Token ids of each text and the bytes that they decode to."""
-    codec.forget()
     cut = [(codec.split(t), []) if BESIDE_SPACE.search(t) else ((w := t.split(" "))[:1], w[1:]) for t in texts]
     codec.learn(set().union(*(a for a, _ in cut)), set().union(*(b for _, b in cut)))
     for first, after_space in cut:
-        ids = [*map(codec.tokens.__getitem__, first), *map(codec.tokens_after_space.__getitem__, after_space)]
-        yield b"".join(ids), b"".join(map(codec.texts.__getitem__, ids))
+        ids, decoded = zip(*map(codec.known.__getitem__, first), *map(codec.known_after_space.__getitem__, after_space))
+        yield b"".join(ids), b"".join(decoded)
+    codec.forget()
 
 
 @lru_cache(maxsize=1)
@@ -184,12 +185,10 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, id_col
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(start, ROWS_AT_ONCE)
-                ids, decoded = zip(*round_trip(codec, [t or "" for t in rows.column(1).to_pylist()]))
-                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(list(ids)), pa.array(decoded, pa.binary())],
-                                                 ["doc_id", "ids", "decoded"])
+        for rows in text_slices(batches, 1, SLICE_BYTES):
+            ids, decoded = zip(*round_trip(codec, [t or "" for t in rows.column(1).to_pylist()]))
+            yield pa.RecordBatch.from_arrays([rows.column(0), _lists(list(ids)), pa.array(decoded, pa.binary())],
+                                             ["doc_id", "ids", "decoded"])
 
     kind = dict(docs.dtypes)[id_col]
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
