@@ -13,8 +13,9 @@ applying anything twice:
 * ``daily_sales_stream``: each batch stores its own totals per article, shop and day,
   and the table is their sum, so late lines update their day and no state is kept.
 
-Batches are stored side by side and published with a marker, so a batch that is
-replayed after a restart is not applied twice and no batch rewrites the table.
+Batches are added to one stored table (``sources.snapshots``), each once, so a batch that is
+replayed after a restart changes nothing. Small files are joined as they gather, so the last
+of many batches takes no longer to plan than the first.
 
 Folders go below ``spark.checkpoint.dir`` (else the session's warehouse
 folder), both shared on a cluster.
@@ -23,17 +24,15 @@ folder), both shared on a cluster.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfplan.functions import clean as C
 from shelfplan.plans.ingest import flat_rdc_rows, validate_payloads
 from shelfplan.plans.sales import QTY, billing_lines, valid_sales
 from shelfplan.session import output_dir
-from shelfplan.sources import store
+from shelfplan.sources import snapshots
 from shelfplan.sources.tables import Tables
 
 
@@ -63,94 +62,72 @@ RDC_STORE_COLUMNS = ["dc_code", "rdc_code", "dc_name", "rdc_name", "lead_time_rd
 RDC_KEYS = ["dc_code", "rdc_code"]
 
 
-def append_batch(rows: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Add one micro-batch to a stored table, once: a batch that is there already is left as it is."""
-    if store.current_version(rows.sparkSession, f"{table_dir}/{batch_id}") is None:
-        store.write_version(rows, f"{table_dir}/{batch_id}", partition_by)
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All rows added to a stored table, or those of the batches before ``before``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = sorted(int(f.getPath().getName()) for f in fs.listStatus(root)) if fs.exists(root) else []
-    versions = [(i, store.current_version(spark, f"{table_dir}/{i}")) for i in ids if before is None or i < before]
-    paths = [f"{table_dir}/{i}/{v}" for i, v in versions if v]
-    parts = [spark.read.schema(schema).parquet(p) for p in paths]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
-
-
 def newest_rdc_rows(rows: DataFrame) -> DataFrame:
     order = F.struct("update_date", "received_at", "payload_id", "item_pos")
     return rows.groupBy(*RDC_KEYS).agg(F.max_by(F.struct(*RDC_STORE_COLUMNS), order).alias("r")).select("r.*")
 
 
-def add_rdc_batch(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+def add_rdc_batch(batch: DataFrame, run_dir: str, batch_id: int) -> None:
     """Store the newest regional lead times and caps of one micro-batch of requests."""
     ok = validate_payloads(batch).filter("accepted").select("payload_id")
-    append_batch(newest_rdc_rows(flat_rdc_rows(batch.join(ok, on="payload_id", how="left_semi"))), table_dir, batch_id)
+    newest = newest_rdc_rows(flat_rdc_rows(batch.join(ok, on="payload_id", how="left_semi")))
+    snapshots.add_batch(newest, run_dir, "lead_time_cap_rdc", batch_id, combine=newest_rdc_rows)
 
 
 def ingest_upsert_stream(spark: SparkSession, payload_path: str, run_dir: str, max_files: int = 1) -> DataFrame:
-    table_dir = f"{run_dir}/lead_time_cap_rdc"
     q = (_source(spark, payload_path, max_files).writeStream
-         .foreachBatch(lambda df, bid: add_rdc_batch(df, table_dir, bid))
+         .foreachBatch(lambda df, bid: add_rdc_batch(df, run_dir, bid))
          .option("checkpointLocation", f"{run_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    schema = flat_rdc_rows(spark.read.parquet(payload_path).limit(0)).select(*RDC_STORE_COLUMNS).schema
-    return newest_rdc_rows(read_batches(spark, table_dir, schema)).select("dc_code", "rdc_code", "dc_name", "rdc_name", "lead_time_rdc", "inventory_cap_value_rdc",
+    return newest_rdc_rows(snapshots.read(spark, run_dir, "lead_time_cap_rdc")).select("dc_code", "rdc_code", "dc_name", "rdc_name", "lead_time_rdc", "inventory_cap_value_rdc",
                       "update_date")
 
 
 DEDUPE_OUTPUT = ["billing_no", "soff", "sale_order", "item_number", "article_id", "create_date", "sale_qty", "net_inc_tax"]
 
 
-def add_new_lines(batch: DataFrame, table_dir: str, batch_id: int, schema: StructType) -> None:
+def add_new_lines(batch: DataFrame, run_dir: str, batch_id: int) -> None:
     """Store the lines of a micro-batch that no earlier batch has stored.
 
     Only the stored months that the batch touches are read.
     """
     lines = batch.withColumn("month", F.trunc(C.parse_date("create_date"), "month")).filter("month is not null").dropDuplicates()
-    months = [r.month for r in lines.select("month").distinct().collect()]
-    stored = read_batches(batch.sparkSession, table_dir, schema, before=batch_id).filter(F.col("month").isin(months))
-    same = C.all_of([F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in lines.columns])
-    append_batch(lines.alias("new").join(stored.alias("old"), same, "left_anti"), table_dir, batch_id, ["month"])
+    months = [r[0] for r in lines.select(snapshots.month_part("month")).distinct().collect()]
+    stored = snapshots.read(batch.sparkSession, run_dir, "lines", months)
+    if stored is not None:
+        same = C.all_of([F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in lines.columns])
+        lines = lines.alias("new").join(stored.alias("old"), same, "left_anti")
+    snapshots.add_batch(lines, run_dir, "lines", batch_id, snapshots.month_part("month"))
 
 
 def dedupe_stream(spark: SparkSession, sales_path: str, run_dir: str, max_files: int = 1) -> DataFrame:
     """Every distinct dated billing line once, with all its columns, however the input is cut into files."""
-    source = _source(spark, sales_path, max_files)
-    schema = StructType([*source.schema.fields, StructField("month", DateType())])
-    table_dir = f"{run_dir}/lines"
-    q = (source.writeStream.foreachBatch(lambda df, bid: add_new_lines(df, table_dir, bid, schema))
+    q = (_source(spark, sales_path, max_files).writeStream.foreachBatch(lambda df, bid: add_new_lines(df, run_dir, bid))
          .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_batches(spark, table_dir, schema).drop("month")
+    return snapshots.read(spark, run_dir, "lines").drop("month")
 
 
 DAILY_KEYS = ["article_code", "franchise_code", "data_date"]
 
 
-def daily_totals(rows: DataFrame, qty: str, value: str) -> DataFrame:
+def daily_totals(rows: DataFrame, qty: str = "actual_sales_qty", value: str = "actual_sales_value") -> DataFrame:
     return rows.groupBy(*DAILY_KEYS).agg(F.sum(qty).cast(QTY).alias("actual_sales_qty"), F.sum(value).cast(QTY).alias("actual_sales_value"))
 
 
 def daily_sales_stream(spark: SparkSession, sales_path: str, run_dir: str) -> DataFrame:
     """Daily sales from the stored totals of each micro-batch: late lines count, and no state is kept."""
     source = _source(spark, sales_path)
-    table_dir = f"{run_dir}/daily"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = valid_sales(billing_lines(batch)).filter(F.col("data_date").isNotNull())
-        append_batch(daily_totals(lines, "qty", "value"), table_dir, batch_id)
+        snapshots.add_batch(daily_totals(lines, "qty", "value"), run_dir, "daily", batch_id, combine=daily_totals)
 
     q = (source.writeStream.foreachBatch(add).option("checkpointLocation", f"{run_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    schema = daily_totals(valid_sales(billing_lines(spark.createDataFrame([], source.schema))), "qty", "value").schema
-    return daily_totals(read_batches(spark, table_dir, schema), "actual_sales_qty", "actual_sales_value")
+    return daily_totals(snapshots.read(spark, run_dir, "daily"))
 
 
 # --------------------------------------------------------------------------- queries over a table folder
