@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shelfplan.operators.persist import materialize
 from shelfplan.plans import admin, forecast, ingest, masters, replenish, reports, sales, sales_history, targets
 from shelfplan.plans.masters import article_master
 from shelfplan.plans.sales import daily_sales
-from shelfplan.sources import store
+from shelfplan.sources import snapshots
 from shelfplan.sources.tables import Tables
 
 LOG_SCHEMA = ("step string, run_date date, slice_start date, slice_end date, rows_written bigint, "
@@ -103,6 +104,12 @@ class PlanningRun:
     def min_max(self, tier: str) -> DataFrame:
         return replenish.with_overrides(self.replenish.min_max(tier), self.t.manual_overrides, tier, "min_max")
 
+    def statistics(self) -> DataFrame:
+        """Rolling sales statistics of the month that the classes are computed for."""
+        month = replenish.class_month()
+        return sales_history.rolling_statistics(self.replenish.daily(), self.replenish.matches(),
+                                                masters.best_vendor(self.t.vendor_extract, self.master), month, month)
+
     def valued_sales(self) -> DataFrame:
         replacements = ingest.replacement_settings(ingest.accepted_payloads(self.t.payloads), self.master)
         return sales_history.valued_daily_sales(self.replenish.daily(), masters.article_prices(self.t.price_extract, self.master),
@@ -123,12 +130,16 @@ NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
     ("sales_without_master", lambda r: sales.sales_without_master(r.t.sales_extract, r.master)),
     ("monthly_sales_category", lambda r: r.forecast.monthly()),
     ("sales_orders", lambda r: sales.sales_orders_article(r.t.order_extract, r.master)),
-    ("billing_to_orders", lambda r: r.replenish.counts()),
+    ("orders_without_master", lambda r: sales.sales_orders_without_master(r.t.order_extract, r.master)),
+    ("billing_to_orders", lambda r: r.replenish.matches()),
+    ("article_shop_mapping", lambda r: sales.article_shop_mapping(r.replenish.daily(), r.master)),
     ("category_target", lambda r: r.targets.category()),
     ("shop_target", lambda r: r.targets.shop()),
+    ("category_shop_target", lambda r: r.targets.category_shop()),
     ("article_target", lambda r: r.targets.article_from_category_shop()),
     ("category_forecast", lambda r: r.forecast.category()),
     ("article_forecast", lambda r: r.forecast.article()),
+    ("rolling_statistics", lambda r: r.statistics()),
     ("abc_class_fc", lambda r: r.classes("fc")),
     ("abc_class_rdc", lambda r: r.classes("rdc")),
     ("abc_class_dc", lambda r: r.classes("dc")),
@@ -142,38 +153,76 @@ NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
 ]
 
 
-# Stored tables that keep the rows a run does not touch: their key, and when a stored row is updated
-# (None: when any column differs). The other tables are replaced as a whole.
 SALES_CHANGED = tolerance_guard(["actual_sales_qty", "actual_sales_value"])
-MERGED_TABLES: dict[str, tuple[list[str], Guard | None]] = {
-    "article_master": (["article_code"], recency_guard()),
-    "article_price": (["article_code"], None),
-    "article_vendor": (["article_code"], None),
-    "article_vendor_master": (["vendor_code", "article_code"], None),
-    "franchise_master": (["franchise_code", "franchise_priority"], None),
-    "date_master": (["data_date"], lambda stored, new: F.lit(False)),
-    "grouping_rules": (["table_map_key"], and_guards(recency_guard(), changed_guard(["cat_group_id"]))),
-    "daily_sales": (DAILY_KEYS, SALES_CHANGED),
-    "daily_sales_valued": (DAILY_KEYS, None),
-    "sales_without_master": (DAILY_KEYS, SALES_CHANGED),
-    "monthly_sales_category": (["cat_mch3_code", "start_of_month"], SALES_CHANGED),
-    "sales_orders": (["franchise_code", "article_code", "sales_order_id", "data_date"], None),
-    "abc_class_fc": (["article_code", "franchise_code", "start_of_month"], None),
-    "abc_class_rdc": (["article_code", "dc_code", "rdc_code", "start_of_month"], None),
-    "abc_class_dc": (["article_code", "dc_code", "start_of_month"], None),
-    "min_max_fc": (["article_code", "franchise_code", "start_of_month"], None),
-    "min_max_rdc": (["article_code", "dc_code", "rdc_code", "start_of_month"], None),
-    "min_max_dc": (["article_code", "dc_code", "start_of_month"], None),
+
+
+@dataclass(frozen=True)
+class Merged:
+    """A stored table that keeps the rows a run does not touch.
+
+    ``guard`` says when a stored row is updated (None: when any column differs), and ``month`` names the
+    key column whose months are the parts of the table.
+    """
+
+    keys: list[str]
+    guard: Guard | None = None
+    month: str | None = None
+
+
+MERGED_TABLES: dict[str, Merged] = {
+    "article_master": Merged(["article_code"], recency_guard()),
+    "article_price": Merged(["article_code"]),
+    "article_vendor": Merged(["article_code"]),
+    "article_vendor_master": Merged(["vendor_code", "article_code"]),
+    "franchise_master": Merged(["franchise_code", "franchise_priority"]),
+    "date_master": Merged(["data_date"], lambda stored, new: F.lit(False)),
+    "grouping_rules": Merged(["table_map_key"], and_guards(recency_guard(), changed_guard(["cat_group_id"]))),
+    "daily_sales": Merged(DAILY_KEYS, SALES_CHANGED, "data_date"),
+    "daily_sales_valued": Merged(DAILY_KEYS, None, "data_date"),
+    "sales_without_master": Merged(DAILY_KEYS, SALES_CHANGED, "data_date"),
+    "monthly_sales_category": Merged(["cat_mch3_code", "start_of_month"], SALES_CHANGED),
+    "sales_orders": Merged(sales.MATCH_KEYS, None, "data_date"),
+    "orders_without_master": Merged(sales.MATCH_KEYS, None, "data_date"),
+    "article_shop_mapping": Merged(["article_code", "franchise_code"]),
+    "category_target": Merged(["cat_mch3_code", "start_of_month"], recency_guard(strict=True)),
+    "shop_target": Merged(["franchise_code", "start_of_month"], recency_guard(strict=True)),
+    "category_shop_target": Merged(["cat_mch3_code", "franchise_code", "start_of_month"]),
+    "category_forecast": Merged(["cat_mch3_code", "forecast_month"]),
+    **{f"{kind}_{tier}": Merged(["article_code", *keys, "start_of_month"], None, "start_of_month")
+       for kind in ("abc_class", "min_max")
+       for tier, keys in (("fc", ["franchise_code"]), ("rdc", ["dc_code", "rdc_code"]), ("dc", ["dc_code"]))},
 }
 
+# Tables whose months are replaced as a whole by those of a run; earlier months stay.
+MONTHLY_TABLES = {"article_target": "start_of_month", "article_forecast": "forecast_month", "rolling_statistics": "start_of_month",
+                  "report_sales": "start_of_month"}
+
+
+def store_result(run: PlanningRun, name: str, df: DataFrame, store: str) -> int:
+    """Store the result of a step; returns how many rows this inserted or changed, or replaced."""
+    if name == "billing_to_orders":
+        return sales.settle_orders(run.replenish.orders(), df, store).count()
+    if name in MERGED_TABLES:
+        merged = MERGED_TABLES[name]
+        part = snapshots.month_part(merged.month) if merged.month else None
+        written, changed = snapshots.merge(df, store, name, merged.keys, merged.guard, part)
+        if written:
+            snapshots.publish(run.spark, store, written)
+        return changed.count()
+    month = MONTHLY_TABLES.get(name)
+    written = snapshots.write(df, store, name, snapshots.month_part(month) if month else None,
+                              replaced=snapshots.OWN_PARTS if month else None)
+    snapshots.publish(run.spark, store, written)
+    return written.rows.count()
+
 
 def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS, out_dir: str | None = None) -> DataFrame:
     """Run the steps in order and stop at the first failure; one log row per step run.
 
-    With ``out_dir`` each step's result is merged into the table ``<out_dir>/<step>``
-    or replaces it (see ``MERGED_TABLES``), and the log counts the rows that this
-    inserted or changed. Readers keep seeing the previous version until the
-    new one is complete. Otherwise each result is only computed and counted.
+    With ``out_dir`` each step's result is stored as the table of that name in this folder
+    (``sources.snapshots``): merged by key, month by month or as a whole, and the log counts the
+    rows that this inserted, changed or replaced. Readers keep seeing the table as it was until the
+    change is complete. Otherwise each result is only computed and counted.
     """
     run = PlanningRun(spark, base)
     log = []
@@ -181,13 +230,7 @@ def run_chain(spark: SparkSession, base: str, steps=NIGHTLY_STEPS, out_dir: str
         start = time.time()
         try:
             df = build(run)
-            if out_dir and name in MERGED_TABLES:
-                n = store.merge_into(df, f"{out_dir}/{name}", *MERGED_TABLES[name]).count()
-            elif out_dir:
-                store.write_version(df, f"{out_dir}/{name}")
-                n = store.read_table(spark, f"{out_dir}/{name}").count()
-            else:
-                n = df.count()
+            n = store_result(run, name, df, out_dir) if out_dir else df.count()
             log.append((name, None, None, None, n, None, "success", round(time.time() - start, 3)))
         except Exception as exc:
             log.append((name, None, None, None, 0, None, f"failed: {type(exc).__name__}", round(time.time() - start, 3)))

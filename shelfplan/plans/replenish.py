@@ -364,11 +364,17 @@ class ReplenishInputs:
         fi.__dict__["_memo"][("daily", ())] = self.daily()
         return fi
 
+    @memoized(store=False)
+    def orders(self):
+        return sales_orders_article(self.t.order_extract, self.article_master())
+
+    @memoized(store=False)
+    def matches(self):
+        return match_billing_to_orders(self.t.sales_extract, self.orders(), self.article_master())
+
     @memoized
     def counts(self):
-        m = self.article_master()
-        matched = match_billing_to_orders(self.t.sales_extract, sales_orders_article(self.t.order_extract, m), m)
-        return order_counts(matched)
+        return order_counts(self.matches())
 
     @memoized
     def daily(self):

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
 from shelfplan.operators.latest import latest_rows
+from shelfplan.operators.merge import tolerance_guard, upsert
 from shelfplan.plans.masters import article_master, franchise_master
+from shelfplan.sources import snapshots
 from shelfplan.sources.tables import Tables
 
 RUN_DATE = "2024-07-01"
@@ -229,20 +231,35 @@ def match_billing_to_orders(sales_extract: DataFrame, orders: DataFrame, master:
 MATCH_KEYS = ["sales_order_id", "franchise_code", "article_code", "data_date"]
 
 
-def merge_billing_matches(stored: DataFrame, new: DataFrame):
-    """Merge new billing matches into the stored ones and return (table, changed rows, residue keys).
+# A stored first-billing flag is only raised, and a stored order date stays.
+KEEP_FIRST_BILLING = {
+    "actual_sales_order_flag": lambda t, s: F.greatest(t("actual_sales_order_flag"), s("actual_sales_order_flag")),
+    "actual_sales_order_date": lambda t, s: F.coalesce(t("actual_sales_order_date"), s("actual_sales_order_date")),
+}
 
-    The flag only grows (an earlier first-billing flag is kept) and a stored
-    order date is kept; the changed rows are exactly those inserted or
-    altered, and their order lines are the ones to delete from the residue.
+
+def settle_orders(orders: DataFrame, matches: DataFrame, store: str) -> DataFrame:
+    """Merge orders and billing matches into the tables ``billing_to_orders`` and ``order_residue``; returns the changed matches.
+
+    The residue holds the orders that no billing has matched so far: new orders enter it, and orders
+    matched in this run or an earlier one leave it. Both tables change at once or not at all.
     """
-    from shelfplan.operators.merge import upsert
-    res = upsert(stored, new, MATCH_KEYS, set_exprs={
-        "actual_sales_order_flag": lambda t, s: F.greatest(t("actual_sales_order_flag"), s("actual_sales_order_flag")),
-        "actual_sales_order_date": lambda t, s: F.coalesce(t("actual_sales_order_date"), s("actual_sales_order_date")),
-    })
-    consumed = res.changed.select("sales_order_id", "franchise_code", "article_code").distinct()
-    return res.table, res.changed, consumed
+    spark, line = orders.sparkSession, ["sales_order_id", "franchise_code", "article_code"]
+    sums_differ = tolerance_guard(["actual_sales_qty", "actual_sales_value"])
+
+    def guard(t, s):
+        return sums_differ(t, s) | (t("actual_sales_order_flag") < s("actual_sales_order_flag"))
+
+    billed, residue = (snapshots.read(spark, store, name) for name in ("billing_to_orders", "order_residue"))
+    written, changed = snapshots.merge(matches, store, "billing_to_orders", MATCH_KEYS, guard, snapshots.month_part("data_date"),
+                                       set_exprs=KEEP_FIRST_BILLING)
+    unbilled = orders if residue is None else upsert(residue, orders, MATCH_KEYS).table
+    for settled in (matches, billed):
+        if settled is not None:
+            unbilled = unbilled.join(settled.select(*line), on=line, how="left_anti")
+    left = snapshots.write(unbilled, store, "order_residue", snapshots.month_part("data_date"), replaced=None)
+    snapshots.publish(spark, store, *filter(None, [written, left]))
+    return changed
 
 
 def order_counts(matched: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ SNAPSHOT = "_SNAPSHOT."
 PART = "_part"
 CHANGED_IN = "_changed_in"
 WHOLE = "all"
+OWN_PARTS = object()
 JOINED_AT_ONCE = 16
 
 
@@ -119,17 +120,20 @@ def month_part(column: str) -> Column:
     return F.date_format(F.col(column), "yyyy-MM")
 
 
-def write(rows: DataFrame, store: str, table: str, part: Column | str | None = None, replaced: Iterable[str] | None = ()) -> Written:
+def write(rows: DataFrame, store: str, table: str, part: Column | str | None = None,
+          replaced: Iterable[str] | object | None = ()) -> Written:
     """Write rows for a table without showing them yet.
 
-    Once published they are added to the table and take the place of the parts ``replaced``; None: of the whole table.
+    Once published they are added to the table and take the place of the parts ``replaced``: OWN_PARTS are those
+    that the rows fall into, None the whole table.
     """
     spark = rows.sparkSession
     folder = f"{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     dealt = rows.withColumn(PART, part_of(part)).hint("rebalance", F.col(PART))
     dealt.write.partitionBy(PART).parquet(f"{store}/{folder}")
     folders = {n.split("=", 1)[1]: f"{folder}/{n}" for n in _names(spark, f"{store}/{folder}") if n.startswith(PART + "=")}
-    return Written(table, _scan(spark, store, folders.values(), rows.schema), folders, None if replaced is None else set(replaced))
+    gone = None if replaced is None else set(folders if replaced is OWN_PARTS else replaced)
+    return Written(table, _scan(spark, store, folders.values(), rows.schema), folders, gone)
 
 
 def publish(spark: SparkSession, store: str, *changes: Written, batch: tuple[str, int] | None = None) -> None:

@@ -57,21 +57,3 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}.{version}"))
     return version
 
-
-def merge_into(df: DataFrame, table_dir: str, keys: list[str], guard=None) -> DataFrame:
-    """Upsert ``df`` into the stored table by ``keys`` and publish the result as a new version.
-
-    The stored table is created from ``df`` on the first call. Returns the
-    rows this merge inserted or changed, read back from what was written.
-    """
-    from shelfplan.operators.merge import upsert
-    spark = df.sparkSession
-    stored = read_table(spark, table_dir)
-    if stored is None:
-        write_version(df, table_dir)
-        return read_table(spark, table_dir)
-    res = upsert(stored, df, keys, guard=guard)
-    version = write_version(res.table, table_dir)
-    changes_dir = f"{table_dir}/_changes/{version}"
-    res.changed.write.mode("errorifexists").parquet(changes_dir)
-    return spark.read.parquet(changes_dir)

@@ -7,6 +7,7 @@ import json
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shelfplan.operators.latest import latest_rows, pick_first, pick_latest
@@ -15,6 +16,7 @@ from shelfplan.plans import forecast as FC
 from shelfplan.plans import ingest as I
 from shelfplan.plans import replenish as R
 from shelfplan.plans import reports as RP
+from shelfplan.plans import sales as S
 from shelfplan.plans import targets as T
 from shelfplan.sources.tables import Tables
 
@@ -319,16 +321,21 @@ def test_nightly_chain_writes_every_step(spark, sf0001):
     import tempfile
 
     from shelfplan.plans import chain
-    from shelfplan.sources import store
+    from shelfplan.sources import snapshots
     out = tempfile.mkdtemp(prefix="chain-")
     log = chain.run_chain(spark, sf0001, out_dir=out).collect()
     assert [r.step for r in log] == [n for n, _ in chain.NIGHTLY_STEPS]
     assert all(r.status == "success" for r in log)
     for r in log:
-        assert store.read_table(spark, f"{out}/{r.step}").count() == r.rows_written
+        assert snapshots.read(spark, out, r.step).count() == r.rows_written
+    residue = snapshots.read(spark, out, "order_residue")
+    assert sorted(residue.collect()) == sorted(S.open_order_residue_query(spark, sf0001).select(*residue.columns).collect())
+    before = snapshots.snapshot(spark, out).parts
     # The same inputs again change no row of the merged tables.
     again = {r.step: (r.status, r.rows_written) for r in chain.run_chain(spark, sf0001, out_dir=out).collect()}
-    assert {again[name] for name in chain.MERGED_TABLES} == {("success", 0)}
+    assert {again[name] for name in [*chain.MERGED_TABLES, "billing_to_orders"]} == {("success", 0)}
+    after = snapshots.snapshot(spark, out).parts
+    assert all(after[name] == before[name] for name in chain.MERGED_TABLES)
 
 
 def test_planner_overrides_stay_when_a_table_is_computed_again(spark):
@@ -389,20 +396,38 @@ def test_order_quantity_rules(spark, sf001):
             assert abs(order - (float(r.forecast_qty) + r.safety_stock + r.min_qty - stock)) < 1e-6
 
 
-def test_billing_match_merge_keeps_flag_and_date(spark):
-    from shelfplan.plans import sales as S
-    schema = ("sales_order_id string, franchise_code string, article_code string, data_date date, "
-              "actual_sales_qty decimal(38,8), actual_sales_value decimal(38,8), actual_sales_order_flag int, "
-              "actual_sales_order_date date")
+def test_billed_orders_leave_the_residue_in_the_same_change(spark, monkeypatch):
+    import tempfile
     from decimal import Decimal as Dec
-    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 1)
-    stored = spark.createDataFrame([("o1", "s", "a", d1, Dec(1), Dec(10), 1, d2),
-                                    ("o2", "s", "a", d1, Dec(1), Dec(10), 0, None)], schema)
-    new = spark.createDataFrame([("o1", "s", "a", d1, Dec(2), Dec(20), 0, None), ("o2", "s", "a", d1, Dec(1), Dec(10), 0, None),
-                                 ("o3", "s", "b", d1, Dec(1), Dec(5), 1, d2)], schema)
-    table, changed, consumed = S.merge_billing_matches(stored, new)
+
+    from shelfplan.sources import snapshots
+    store, d1, d2 = tempfile.mkdtemp(prefix="orders-"), dt.date(2024, 3, 1), dt.date(2024, 2, 1)
+    # Made-up orders and billings.
+    orders = spark.createDataFrame([("s", "a", o, d2, Dec(1), Dec(9)) for o in ("o1", "o2", "o3", "o4")],
+                                   "franchise_code string, article_code string, sales_order_id string, data_date date, "
+                                   "sales_order_qty decimal(38,8), sales_order_value decimal(38,8)")
+    schema = ("sales_order_id string, franchise_code string, article_code string, data_date date, actual_sales_qty decimal(38,8), "
+              "actual_sales_value decimal(38,8), actual_sales_order_flag int, actual_sales_order_date date")
+
+    def settle(*rows):
+        return sorted(r.sales_order_id for r in S.settle_orders(orders, spark.createDataFrame(rows, schema), store).collect())
+
+    def residue():
+        return sorted(r.sales_order_id for r in snapshots.read(spark, store, "order_residue").collect())
+
+    o2 = ("o2", "s", "a", d1, Dec(1), Dec(10), 0, None)
+    assert settle(("o1", "s", "a", d1, Dec(1), Dec(10), 1, d2), o2) == ["o1", "o2"] and residue() == ["o3", "o4"]
+    new = ("o1", "s", "a", d1, Dec(2), Dec(20), 0, None), o2, ("o3", "s", "a", d1, Dec(1), Dec(5), 1, d2)
+
+    def fails(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(snapshots, "_publish", fails)
+        settle(*new)
+    assert residue() == ["o3", "o4"] and snapshots.read(spark, store, "billing_to_orders").count() == 2
+    assert settle(*new) == ["o1", "o3"] and residue() == ["o4"]
     got = {r.sales_order_id: (float(r.actual_sales_qty), r.actual_sales_order_flag, r.actual_sales_order_date)
-           for r in table.collect()}
+           for r in snapshots.read(spark, store, "billing_to_orders").collect()}
     assert got == {"o1": (2.0, 1, d2), "o2": (1.0, 0, None), "o3": (1.0, 1, d2)}
-    assert sorted(r.sales_order_id for r in changed.collect()) == ["o1", "o3"]
-    assert sorted(r.sales_order_id for r in consumed.collect()) == ["o1", "o3"]
+    assert settle(*new) == [] and residue() == ["o4"]

@@ -103,21 +103,6 @@ def test_landed_lines_prune_months_and_match(spark, sf001):
     assert "PartitionFilters: [isnotnull(start_of_month" in plan
 
 
-def test_merge_into_is_idempotent(spark, sf0001):
-    from shelfplan.operators.merge import tolerance_guard
-    from shelfplan.plans.masters import article_master
-    t = Tables(spark, sf0001)
-    daily = S.daily_sales(t.sales_extract, article_master(t.article_extract)).select(
-        "article_code", "franchise_code", "data_date", "actual_sales_qty", "actual_sales_value")
-    table_dir = tempfile.mkdtemp(prefix="merge-") + "/daily"
-    first = store.merge_into(daily, table_dir, ["article_code", "franchise_code", "data_date"])
-    assert first.count() == daily.count()
-    guard = tolerance_guard(["actual_sales_qty", "actual_sales_value"])
-    again = store.merge_into(daily, table_dir, ["article_code", "franchise_code", "data_date"], guard=guard)
-    assert again.count() == 0
-    assert _rows(store.read_table(spark, table_dir)) == _rows(daily)
-
-
 def test_seed_files_fill_a_table_once(spark):
     folder = tempfile.mkdtemp(prefix="seeds-")
     # Made-up records: a list, a single object, the text null, line ends, a long number and microseconds.
