@@ -19,7 +19,7 @@ from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
 from shelfplan.plans.forecast import ForecastInputs
 from shelfplan.plans.ingest import accepted_payloads, months_of_supply, service_levels
-from shelfplan.operators.persist import memoized
+from shelfplan.operators.persist import materialize, memoized
 from shelfplan.plans.masters import article_master, franchise_master, planning_master
 from shelfplan.plans.sales import RUN_DATE, daily_sales, match_billing_to_orders, order_counts, sales_orders_article
 from shelfplan.sources.tables import Tables
@@ -62,20 +62,63 @@ def window_sales(daily: DataFrame, counts: DataFrame, month: dt.date, months: in
         F.coalesce(F.sum("actual_sales_order_count"), F.lit(0)).cast("bigint").alias("orders"))
 
 
+MEASURES = {"value": "class_by_value", "qty": "class_by_qty", "orders": "class_by_order"}
+# Amounts of one bucket differ by about one percent at most.
+BUCKETS_PER_DOUBLING = 64
+
+
+def class_borders(pairs: DataFrame, part: list[str], a: float, b: float) -> DataFrame:
+    """Where the classes of each group end: rows (part, borders), with a border for each measure.
+
+    ``borders`` maps a measure to (least, a, b): its smallest amount above 0, and for either threshold the greatest
+    amount (with its first article) at which the cumulative share exceeds it. Equal amounts are summed up first, then
+    the amounts of a bucket. Running sums over the buckets tell in which bucket a threshold is crossed, and only
+    the amounts in there are put in order, so no task needs the rows of a whole group.
+    """
+    group = ["part", "measure"]
+    amounts = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("decimal(38,8)").alias("amount")) for m in MEASURES])
+    levels = (pairs.select(F.struct(*part).alias("part"), "article_code", F.inline(amounts))
+              .groupBy(*group, "amount").agg(F.sum("amount").alias("own"), F.min("article_code").alias("first"))
+              .withColumn("bucket", F.coalesce(F.floor(F.log2(F.col("amount").cast("double")) * BUCKETS_PER_DOUBLING), F.lit(-1_000_000))))
+    totals = levels.groupBy(*group).agg(
+        F.sum("own").alias("total"), F.min(F.when(F.col("amount") > 0, F.col("amount"))).alias("least"),
+        F.min(F.when(F.col("amount") == 0, F.col("first"))).alias("first_without"))
+
+    def share(amount, without_any=1.0):
+        return F.when(F.col("total") != 0, F.col(amount).cast("double") / F.col("total").cast("double")).otherwise(F.lit(without_any))
+
+    order = Window.partitionBy(*group).orderBy(F.col("bucket").desc())
+    buckets = levels.groupBy(*group, "bucket").agg(F.sum("own").alias("own")).withColumn("up_to", F.sum("own").over(order))
+    crossed = (buckets.join(totals, group).withColumn("before", F.col("up_to") - F.col("own"))
+               .filter(C.any_of([(share("up_to") > t) & (share("before", 0.0) <= t) for t in (a, b)]))
+               .select(*group, "bucket", "before", "total", "least", "first_without"))
+    inside = Window.partitionBy(*group, "bucket").orderBy(F.col("amount").desc())
+    # Articles without any amount come at the end of the curve and share the place of the smallest amount.
+    first = F.when(F.col("amount") == F.col("least"), F.least("first", "first_without")).otherwise(F.col("first"))
+    curve = (levels.join(crossed, [*group, "bucket"]).withColumn("up_to", F.col("before") + F.sum("own").over(inside))
+             .select(*group, "least", share("up_to").alias("share"), F.struct("amount", first.alias("first")).alias("level")))
+    borders = curve.groupBy(*group).agg(F.struct(
+        F.min("least").alias("least"), *[F.max(F.when(F.col("share") > t, F.col("level"))).alias(n) for n, t in (("a", a), ("b", b))]).alias("border"))
+    return borders.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("measure", "border"))).alias("borders"))
+
+
 def abc_classes(pairs: DataFrame, tier: str, a: float = CLASS_A, b: float = CLASS_B) -> DataFrame:
-    """Class A/B/C per row of ``pairs`` for the three measures value, qty, orders."""
+    """Class A/B/C per row of ``pairs`` for the three measures value, qty, orders.
+
+    In the order of falling amounts, then article codes, a row's class follows from the cumulative share before it.
+    """
     part = [*TIER_CODE[tier], "group_key"]
-    out = pairs
-    for measure, name in [("value", "class_by_value"), ("qty", "class_by_qty"), ("orders", "class_by_order")]:
-        peers = Window.partitionBy(*part).orderBy(F.col(measure).desc())
-        total = Window.partitionBy(*part)
-        tot = F.sum(measure).over(total)
-        cum = F.when(tot != 0, F.sum(measure).over(peers).cast("double") / tot.cast("double")).otherwise(F.lit(1.0))
-        out = out.withColumn(f"_cum_{measure}", cum)
-        seq = Window.partitionBy(*part).orderBy(F.col(f"_cum_{measure}"), F.col("article_code"))
-        prev = F.lag(f"_cum_{measure}", 1, 0.0).over(seq)
-        out = out.withColumn(name, F.when(prev <= a, "A").when(prev <= b, "B").otherwise("C")).drop(f"_cum_{measure}")
-    return out
+    borders = class_borders(pairs, part, a, b)
+    out = pairs.withColumn("part", F.struct(*part)).join(borders, "part", "left")
+    for measure, name in MEASURES.items():
+        border, amount = F.col("borders")[measure], F.col(measure).cast("decimal(38,8)")
+        amount = F.when(amount == 0, F.coalesce(border.least, amount)).otherwise(amount)
+
+        def within(cut):
+            return cut.isNull() | (amount > cut.amount) | ((amount == cut.amount) & (F.col("article_code") == cut["first"]))
+
+        out = out.withColumn(name, F.when(within(border.a), "A").when(within(border.b), "B").otherwise("C"))
+    return out.drop("part", "borders")
 
 
 def tier_pairs(win: DataFrame, master: DataFrame, shops: DataFrame, tier: str) -> DataFrame:
@@ -101,7 +144,7 @@ def tier_pairs(win: DataFrame, master: DataFrame, shops: DataFrame, tier: str) -
 def abc_tier(daily: DataFrame, counts: DataFrame, master: DataFrame, shops: DataFrame, tier: str,
              run_date=RUN_DATE, sla_months: int = 1, a: float = CLASS_A, b: float = CLASS_B) -> DataFrame:
     month = class_month(run_date, sla_months)
-    pairs = tier_pairs(window_sales(daily, counts, month), master, shops, tier)
+    pairs = materialize(tier_pairs(window_sales(daily, counts, month), master, shops, tier))
     return abc_classes(pairs, tier, a, b).withColumn("start_of_month", F.lit(month))
 
 

@@ -181,6 +181,30 @@ def test_abc_brute_force(spark):
     assert got == want
 
 
+def test_classes_follow_the_cumulative_share_row_by_row(spark):
+    import random
+    chance = random.Random(8)
+    rows = []
+    for group in range(40):
+        # Made-up amounts with many ties and zeros; some groups have no sales at all.
+        scale = chance.choice([0, 1, 3, 1000])
+        rows += [(chance.choice([None, "S"]) if group % 9 == 0 else "S", f"G{group}", f"{article:03}", *[chance.randint(0, 9) * scale for _ in range(3)])
+                 for article in range(chance.randint(1, 60))]
+    df = spark.createDataFrame(rows, "franchise_code string, group_key string, article_code string, value int, qty int, orders int")
+    got = {(r.franchise_code, r.group_key, r.article_code): (r.class_by_value, r.class_by_qty, r.class_by_order)
+           for r in R.abc_classes(df, "fc").collect()}
+    want = {}
+    for measure in range(3):
+        for part in {r[:2] for r in rows}:
+            amounts = {r[2]: r[3 + measure] for r in rows if r[:2] == part}
+            total, before = sum(amounts.values()), 0.0
+            share = {k: sum(v for v in amounts.values() if v >= own) / total if total else 1.0 for k, own in amounts.items()}
+            for article in sorted(share, key=lambda k: (share[k], k)):
+                want.setdefault((*part, article), []).append("A" if before <= 0.5 else "B" if before <= 0.8 else "C")
+                before = share[article]
+    assert got == {k: tuple(v) for k, v in want.items()} and len(got) == len(rows)
+
+
 def test_min_max_order(spark, sf001):
     mm = R.min_max_fc(spark, sf001).collect()
     assert mm
