@@ -5,7 +5,7 @@ lengths of a few neighbouring lines are summed in a sliding window. Where the su
 main text begins; where they dive to nothing, it ends. Lines in menus, headers, footers,
 sidebars, notices, adverts, forms and comments carry no weight and are never kept. Headings and paragraphs
 are kept wherever they stand, for a menu or an advert may part them from the rest of the main
-text. If a page marks its articles, the lines inside them are the main text, however short.
+text. If a page marks its articles, each line inside them weighs as much as a surge, and the others nothing.
 """
 
 from __future__ import annotations
@@ -35,13 +35,18 @@ ASIDE_WORDS = {
     "newsletter", "subscribe", "share", "social", "related", "comment", "comments", "footer", "header"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Beside one of these, such a word tells how the page looks, as in "has-sidebar" or "comments-open".
+STATE_WORDS = {"has", "with", "without", "no", "is", "open", "opened", "closed", "enabled", "disabled", "active"}
 SPACES = {"br", "img"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements whose end tag may be left out: the next block ends them.
 OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 MAIN_ELEMENTS = {"article", "main"}
+# Asides that end where a main element begins: pages leave them open, or put everything into one form.
+ENDED_BY_MAIN = {"nav", "header", "form", "menu", "button", "select"}
 # Elements that mark a line as running text.
-TEXT_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_ELEMENTS = {"p", "blockquote", *HEADINGS}
 
 
 def _is_aside(name: str, attributes: str) -> bool:
@@ -49,12 +54,19 @@ def _is_aside(name: str, attributes: str) -> bool:
         return True
     if not attributes or name in ("body", "html", *MAIN_ELEMENTS):
         return False
-    return any(ASIDE_WORDS & set(re.split(r"[^a-z0-9]+", "".join(m.groups("")).lower())) for m in NAMES.finditer(attributes))
+    words = ASIDE_WORDS - {"header"} if name in HEADINGS else ASIDE_WORDS
+    names = [set(re.split(r"[^a-z0-9]+", n)) for m in NAMES.finditer(attributes) for n in "".join(m.groups("")).lower().split()]
+    return any(words & parts and not STATE_WORDS & parts for parts in names)
+
+
+def _without_hidden(page: str) -> str:
+    """Comments and scripts leave no trace, not even inside a word; other hidden elements part words."""
+    return HIDDEN.sub(lambda m: " " if m[1] and m[1].lower() not in ("script", "style", "template") else "", page)
 
 
 def page_lines(page: str) -> Iterator[tuple[str, bool, bool, bool]]:
     """The page's blocks of text in order: (text, in an aside, in a marked article, a heading or paragraph)."""
-    page = HIDDEN.sub(" ", page)
+    page = _without_hidden(page)
     parts: list[str] = []
     aside, aside_depth, main_depth, at, block = "", 0, 0, 0, ""
 
@@ -74,6 +86,8 @@ def page_lines(page: str) -> Iterator[tuple[str, bool, bool, bool]]:
             continue
         yield from line()
         block = "" if closing else name
+        if name in MAIN_ELEMENTS and not closing and aside in ENDED_BY_MAIN:
+            aside = ""
         if aside and aside in OPEN_ENDED and name not in INLINE:
             aside = ""
             starts_aside = not closing and name not in VOID and _is_aside(name, attributes)
@@ -89,14 +103,13 @@ def page_lines(page: str) -> Iterator[tuple[str, bool, bool, bool]]:
 
 
 def main_text(page: str | None) -> str:
-    """The lines of the marked articles, else those between surge and dive and all headings and paragraphs.
+    """The lines between surge and dive and all headings and paragraphs, joined by empty lines.
 
-    They are joined by empty lines; the text is empty if there are none.
+    On a page that marks its articles these are the lines inside them. The text is empty if there are none.
     """
     lines = list(page_lines(page or ""))
-    if marked := [text for text, aside, in_main, _ in lines if in_main and not aside]:
-        return "\n\n".join(marked)
-    weights = [0 if aside else len(text) for text, aside, _, _ in lines]
+    marked = any(in_main and not aside for _, aside, in_main, _ in lines)
+    weights = [0 if aside or marked > in_main else len(text) + (SURGE + 1) * in_main for text, aside, in_main, _ in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
     surge, kept, start = min(SURGE, max(sums, default=0) / 2), [], 0
     while start < len(sums):
@@ -104,7 +117,7 @@ def main_text(page: str | None) -> str:
         while end < len(sums) and sums[end]:
             end += 1
         surges = end > start and max(sums[start:end]) > surge
-        kept += [text for text, aside, _, is_text in lines[start:end] if not aside and (surges or is_text)]
+        kept += [line[0] for line, weight in zip(lines[start:end], weights[start:end]) if weight and (surges or line[3])]
         start = end + 1
     return "\n\n".join(kept)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from shelfplan.llm import decontaminate, html_text, personal_data, secret_scan
 from shelfplan.llm.terms import document_frequency
 
@@ -154,3 +156,24 @@ def test_odd_pages(spark):
         "", "", "", "plain", "a<", "<" * 50_000, "", "z"]
     rows = spark.createDataFrame([(None, None, None), (1, "u", "<p>x</p>"), (1, "u", "<p>x</p>")], "page_id long, url string, html string")
     assert sorted(r.text for r in html_text.extract_text(rows).collect()) == ["", "x", "x"]
+
+
+def test_wrappers_and_unclosed_menus_do_not_hide_an_article():
+    body = "The whole text of this made-up article stays as it is, word for word."
+    pages = [
+        f'<div class="layout has-sidebar"><article>{body}</article></div>', f'<div class="post comments-open"><article>{body}</article></div>',
+        f"<nav><a href=x>Home</a><article>{body}</article>", f"<form id=page><main>{body}</main><p>Send</p></form>",
+        f"<article>{body[:20]}<!-- x -->{body[20:]}</article>", f"<p>{body[:21]}<script>1</script>{body[21:]}</p>"]
+    assert [html_text.main_text(p) for p in pages] == [body] * len(pages)
+    assert html_text.main_text(f'<article><h2 class="section-header">Part</h2><p>{body}</p></article>') == f"Part\n\n{body}"
+    readers = '<section id="comments"><article class="comment-body">I was here.</article></section>'
+    assert html_text.main_text(f"<article>{body}</article>{readers}") == body
+
+
+def test_contaminated_rows_go_by_their_own_text(spark, make_docs, prose):
+    question, clean = prose(40), prose(60)
+    items = spark.createDataFrame([(1, question, "")], "item_id long, question string, answer string")
+    docs = make_docs([f"{clean} {question}", clean, f"{question} {clean}", None], [None, 7, 7, None]).withColumn("_found", F.lit(1))
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (7, clean)]
