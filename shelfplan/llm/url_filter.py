@@ -18,8 +18,11 @@ from shelfplan.llm.workspace import stage, table
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 DAMPING = 0.85
-STEPS = 12
 STEPS_PER_STAGE = 4
+# The walk ends when this share of all trust moves in the steps of a stage.
+SETTLED = 0.01
+# Second-level names under a country's domain below which owners register theirs.
+SHARED_SUFFIX = r"\.(?:ac|co|com|edu|gen|go|gob|gov|gouv|mil|ne|net|nom|or|org)\.[a-z]{2}$"
 MAX_DISTRUST = 0.6
 
 
@@ -48,17 +51,18 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Rows (source, target, weight) from pages with host and html: links between different hosts.
 
     A host also links to the domain above it and back, as both belong to one site; the walk
-    up ends at domains of two labels.
+    up ends at the domain that an owner registers, such as ``a.com`` or ``a.co.uk``.
     """
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1))
     outward = pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(F.transform(targets, ascii_lower))).alias("target"))
     links = outward.groupBy("source", "target").agg(F.count("*").alias("weight"))
     labels = F.split("host", r"\.")
     known = links.select(F.col("target").alias("host")).union(pages.select("host")).filter("host <> ''").distinct()
-    ups = known.select(F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))), lambda i: F.struct(
+    above = F.size(labels) - F.when(F.col("host").rlike(SHARED_SUFFIX), 3).otherwise(2)
+    ups = known.select(F.explode(F.transform(F.sequence(F.lit(1), F.greatest(above, F.lit(1))), lambda i: F.struct(
         F.array_join(F.slice(labels, i, F.size(labels)), ".").alias("source"),
-        F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("target")))).alias("up"), F.size(labels).alias("n"))
-    ups = ups.filter("n > 2").select("up.*").distinct()
+        F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("target")))).alias("up"), above.alias("n"))
+    ups = ups.filter("n > 0").select("up.*").distinct()
     site = ups.union(ups.select("target", "source")).withColumn("weight", F.lit(1))
     return links.union(site).filter("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
@@ -72,13 +76,17 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     flow = stage(links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target",
                                                            (DAMPING * F.col("weight") / F.col("out")).alias("share")), "link-shares")
     start = stage(seeds.select("kind", "host", F.col("mass").cast("double").alias("rank")), "seeds")
-    rank = start
-    for step in range(1, STEPS + 1):
-        moved = rank.join(flow, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        rank = (moved.union(start.withColumn("rank", F.col("rank") * (1 - DAMPING)))
-                .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
-        if step % STEPS_PER_STAGE == 0:
-            rank = stage(rank, "ranks")
+    rank, moving = start, True
+    while moving:
+        before = rank
+        for _ in range(STEPS_PER_STAGE):
+            moved = rank.join(flow, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            rank = (moved.union(start.withColumn("rank", F.col("rank") * (1 - DAMPING)))
+                    .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        rank = stage(rank, "ranks")
+        change = before.withColumn("rank", -F.col("rank")).union(rank).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"))
+        total, mass = change.agg(F.sum("change")).first()[0], start.agg(F.sum("rank")).first()[0]
+        moving = bool(total and total > SETTLED * mass)
     return rank
 
 

@@ -50,3 +50,31 @@ def test_same_seed_gives_the_same_order(spark, make_docs, tmp_path):
     order = lambda seed: [r.doc_id for r in sharding.deal_out(sharding.shuffled_buckets(spark.read.parquet(f"{tmp_path}/docs"), bucket_bytes=2_000, seed=seed))
                           .select(F.col("doc.doc_id"), "shard", "slot").orderBy("slot", "shard").collect()]
     assert order(1) == order(1) != order(2)
+
+
+def test_strangers_below_one_country_suffix_share_no_verdict(spark):
+    urls = ["http://www.bad.co.uk/x", "http://shop.bad.co.uk/", "http://innocent.co.uk/", "http://co.uk/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in url_filter.judge_pages(pages, {"www.bad.co.uk/": "block"}).collect()}
+    assert got == {"www.bad.co.uk": "block", "shop.bad.co.uk": "block", "innocent.co.uk": "allow", "co.uk": "allow"}
+
+
+def test_ranks_equal_a_walk_over_a_matrix(spark):
+    import numpy as np
+    chance = np.random.default_rng(3)
+    n, kinds = 12, ["allow", "block"]
+    links = [(k, f"h{a}", f"h{b}", int(chance.integers(1, 5))) for k in kinds for a in range(n) for b in range(n)
+             if a != b and chance.random() < 0.25]
+    seeds = [(k, f"h{i}", int(chance.integers(1, 4))) for k in kinds for i in range(3)]
+    found = url_filter.spread(spark.createDataFrame(links, "kind string, source string, target string, weight long"),
+                              spark.createDataFrame(seeds, "kind string, host string, mass long"))
+    got = {(r.kind, r.host): r["rank"] for r in found.collect()}
+    for kind in kinds:
+        flow, start = np.zeros((n, n)), np.zeros(n)
+        for k, a, b, w in links:
+            flow[int(b[1:]), int(a[1:])] += w * (k == kind)
+        for k, h, m in seeds:
+            start[int(h[1:])] += m * (k == kind)
+        flow /= np.maximum(flow.sum(0), 1)
+        ranks = np.linalg.solve(np.eye(n) - url_filter.DAMPING * flow, (1 - url_filter.DAMPING) * start)
+        assert all(abs(got.get((kind, f"h{i}"), 0) - ranks[i]) < 0.02 * start.sum() for i in range(n))
