@@ -159,10 +159,14 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     return reduce(DataFrame.union, found).distinct() if found else spark.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows with a null id stay."""
-    found = stage(find_items(docs, items, id_col, text_col), "found-items")
-    return docs.join(found.select(F.col("doc_id").alias("_found")).distinct(), docs[id_col] == F.col("_found"), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item.
+
+    A document goes or stays by its own text, so ids may be null or repeat. Null texts stay.
+    """
+    texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    found = stage(find_items(texts, items, "text_key").select("doc_id").distinct(), "found-items")
+    return docs.join(found, F.xxhash64(docs[text_col]) == found["doc_id"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfplan.llm.terms import document_frequency
-from shelfplan.llm.workspace import stage, table
+from shelfplan.llm.workspace import stage, table, unused
 
 MIN_PROBABILITY = 0.5
 MIN_WORD_DOCS = 3
@@ -139,16 +139,17 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Values shorter than ``MIN_LENGTH`` are secrets only by their place and are replaced only after a
     credential's name: a short password can be a common word elsewhere.
     """
+    key, secrets = unused(docs, "_key"), unused(docs, "_secrets")
     found = find_secrets(docs, id_col=id_col, text_col=text_col).filter("is_secret")
-    of_text = found.groupBy(F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_secrets"))
+    of_text = found.groupBy(F.col("text_key").alias(key)).agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias(secrets))
     quoted = lambda value: F.concat(F.lit(f"({NAMED}[\"']?)\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?=[\"'\\s,;.)\\]}>]|$)"))
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.when(
+    clean = F.aggregate(secrets, F.col(text_col), lambda text, secret: F.when(
         secret["n"] >= MIN_LENGTH, F.replace(text, secret["value"], F.lit(PLACEHOLDER))).otherwise(
         F.regexp_replace(text, quoted(secret["value"]), F.lit(f"$1{PLACEHOLDER}"))))
-    joined = docs.join(stage(of_text, "secrets"), F.xxhash64(text_col) == F.col("_key"), "left")
-    changed = joined.withColumn(text_col, F.when(F.col("_key").isNull(), F.col(text_col)).otherwise(clean))
+    joined = docs.join(stage(of_text, "secrets"), F.xxhash64(text_col) == F.col(key), "left")
+    changed = joined.withColumn(text_col, F.when(F.col(key).isNull(), F.col(text_col)).otherwise(clean))
     if length_col in docs.columns:
-        changed = changed.withColumn(length_col, F.when(F.col("_key").isNull(), F.col(length_col)).otherwise(F.length(text_col)).cast(docs.schema[length_col].dataType))
+        changed = changed.withColumn(length_col, F.when(F.col(key).isNull(), F.col(length_col)).otherwise(F.length(text_col)).cast(docs.schema[length_col].dataType))
     return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

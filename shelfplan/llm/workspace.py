@@ -30,6 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back: computed once, with its lineage cut."""
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
