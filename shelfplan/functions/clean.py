@@ -71,6 +71,11 @@ def parse_amount(c: str | Column, dtype: str = AMOUNT) -> Column:
     )
 
 
+def int_or_zero(c: str | Column, dtype: str = "int") -> Column:
+    """Text to a whole number; blank text and all that is no whole number give 0, null stays null."""
+    return F.when(col_(c).isNotNull(), F.coalesce(F.trim(col_(c)).try_cast(dtype), F.lit(0).cast(dtype)))
+
+
 def parse_number_or_zero(c: str | Column, dtype: str = AMOUNT) -> Column:
     """Blank text counts as 0; otherwise the number (null when not numeric)."""
     t = F.trim(col_(c))

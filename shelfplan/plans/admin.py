@@ -96,7 +96,7 @@ def row_counts(t: Tables, names: list[str]) -> DataFrame:
 
 def log_rollup(task_log: DataFrame, bucket: str = "day") -> DataFrame:
     first = F.try_to_date(F.trim(F.split("run_date_put", ",").getItem(0)))
-    rows = C.parse_number_or_zero("process_number_put", "bigint")
+    rows = F.coalesce(C.int_or_zero("process_number_put", "bigint"), F.lit(0))
     secs = F.trim("process_time").try_cast("int")
     g = task_log.groupBy("process_name_put", D.period_start(first, bucket).alias("period")).agg(
         F.sum(rows).cast("bigint").alias("rows"), F.round(F.avg(secs), 2).alias("mean_seconds"),
@@ -108,7 +108,7 @@ def monthly_summary(task_log: DataFrame) -> DataFrame:
     mode = F.split("process_type", r"\|").getItem(0)
     f = task_log.filter(mode == "foreground")
     return f.groupBy(F.trunc("update_date", "month").alias("month")).agg(
-        F.sum(C.parse_number_or_zero("process_number_put", "bigint")).cast("bigint").alias("rows"),
+        F.sum(F.coalesce(C.int_or_zero("process_number_put", "bigint"), F.lit(0))).cast("bigint").alias("rows"),
         F.round(F.avg(F.trim("process_time").try_cast("int")), 2).alias("mean_seconds"),
         F.count(F.lit(1)).alias("runs"))
 

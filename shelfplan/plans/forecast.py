@@ -10,6 +10,8 @@ DataFrame code.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from shelfplan.functions import dates as D
 from shelfplan.operators.allocate import allocate, day_counts, day_shares
 from shelfplan.operators.persist import memoized
 from shelfplan.plans.masters import article_master, franchise_master
-from shelfplan.plans.sales import RUN_DATE, daily_sales, monthly_sales_category
+from shelfplan.plans.sales import RUN_DATE, article_shop_mapping, daily_sales, monthly_sales_category
 from shelfplan.plans.targets import history_window, share_history
 from shelfplan.session import ship_package
 from shelfplan.sources.payloads import payload_items
@@ -211,6 +213,22 @@ def spread_adjustments(forecast_rows: DataFrame, master: DataFrame, overrides: D
 
 # --------------------------------------------------------------------------- queries over a table folder
 
+def every_week(forecast_rows: DataFrame, mapping: DataFrame, run_date=RUN_DATE, months: int = HORIZON) -> DataFrame:
+    """The forecast of every article and shop in ``mapping`` for each week of the next months, 0 where there is none.
+
+    A week that spans two months has a row in each, as in the forecast itself.
+    """
+    first = D.first_of_month(D.to_date(run_date))
+    days = [first + dt.timedelta(days=n) for n in range((D.add_months(first, months) - first).days)]
+    periods = sorted({(day - dt.timedelta(days=day.weekday()), day.replace(day=1)) for day in days})
+    calendar = F.array(*[F.struct(F.lit(week).alias("forecast_week"), F.lit(month).alias("forecast_month")) for week, month in periods])
+    pair = ["article_code", "franchise_code"]
+    weeks = mapping.select(*pair).distinct().select(*pair, F.inline(calendar))
+    values = forecast_rows.groupBy(*pair, "forecast_week", "forecast_month").agg(F.sum("forecast_value").alias("forecast_value"))
+    return weeks.join(values, [*pair, "forecast_week", "forecast_month"], "left").withColumn(
+        "forecast_value", F.coalesce("forecast_value", F.lit(0.0)))
+
+
 class ForecastInputs:
     """Inputs of the forecast jobs of one table folder, each computed once."""
 
@@ -296,3 +314,9 @@ def report_forecast_monthly(spark: SparkSession, base: str) -> DataFrame:
         F.max("dc_code").alias("dc_code"), F.max("rdc_code").alias("rdc_code"),
         F.sum("forecast_value").alias("forecast_value")).select(
         "article_code", "franchise_code", "dc_code", "rdc_code", "forecast_month", "forecast_value")
+
+
+def forecast_every_week(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast of all article-shop pairs sold lately, with a row for each week of the horizon."""
+    inputs = ForecastInputs(spark, base)
+    return every_week(inputs.published(), article_shop_mapping(inputs.daily(), inputs.article_master()))

@@ -217,14 +217,6 @@ def date_master(spark: SparkSession, sales_extract: DataFrame, run_date: str | d
     )
 
 
-def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """Days from ``start`` to ``end`` inclusive with their calendar parts."""
-    return spark.range(1).select(F.explode(F.sequence(
-        F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("interval 1 day"))).alias("data_date")
-    ).select("data_date", F.dayofmonth("data_date").alias("day"),
-             D.week_start("data_date").alias("start_of_week"), D.month_start("data_date").alias("start_of_month"))
-
-
 # --------------------------------------------------------------------------- grouping rules
 
 def grouping_rules(grouping_extract: DataFrame) -> DataFrame:

@@ -233,11 +233,6 @@ def stock_levels(stock: DataFrame, tier: str = "fc") -> DataFrame:
     return s.groupBy(*keys).agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("decimal(38,6)").alias("stock_qty"))
 
 
-def horizon_date(run: dt.date, months: float) -> dt.date:
-    whole = int(math.floor(months))
-    frac = months - whole
-    return D.add_months(run, whole) + dt.timedelta(days=frac * 30)
-
 
 def order_quantities(mm: DataFrame, stock: DataFrame, forecast: DataFrame, shops: DataFrame,
                      run_date=RUN_DATE, tier: str = "fc") -> DataFrame:

@@ -89,33 +89,41 @@ def allocate_category_shop_target(spark: SparkSession, daily: DataFrame, master:
         "article_code", "franchise_code", "start_of_week", "start_of_month", "sales_target_value")
 
 
+def opening_shop_target(cat: DataFrame, opening: DataFrame) -> DataFrame:
+    """Month targets of shops about to open, split over the categories by the category targets of the month."""
+    total = cat.groupBy("start_of_month").agg(F.sum("current_target").cast("double").alias("_total"))
+    mix = cat.join(total, "start_of_month").select(
+        "cat_mch3_code", "start_of_month", F.try_divide(F.col("current_target").cast("double"), F.col("_total")).alias("_share"))
+    return opening.join(mix, "start_of_month").select(
+        "cat_mch3_code", "franchise_code", "start_of_month", (F.col("current_target").cast("double") * F.col("_share")).alias("sales_target_value"))
+
+
 def allocate_new_shop_target(spark: SparkSession, daily: DataFrame, master: DataFrame, cs_targets: DataFrame,
                              run_date=RUN_DATE, window=(2, 0), sla_months: int = 0) -> DataFrame:
     """Targets of (category, shop) pairs without history, spread by category-wide article shares.
 
     The shop takes the day shares of each article across all shops of the
-    category (shops pooled), so a new shop gets the category's assortment.
+    category (shops pooled), so a new shop gets the category's assortment. The shares are summed
+    up to weeks before they meet the shops, and meet them week by week, so that no task gets a whole category.
     """
     first, last = history_window(run_date, *window, sla_months)
     hist = share_history(daily, master, first, last)
     with_history = hist.select("cat_mch3_code", "franchise_code").distinct()
-    new_pairs = cs_targets.join(with_history, on=["cat_mch3_code", "franchise_code"], how="left_anti")
+    new_pairs = (cs_targets.filter("sales_target_value is not null")
+                 .join(with_history, on=["cat_mch3_code", "franchise_code"], how="left_anti"))
     pooled = hist.withColumn("franchise_code", F.lit(None).cast("string"))
-    shares = day_shares(pooled, ["cat_mch3_code"], day_counts(spark, first, last)).drop("franchise_code")
-    per_day = shares.groupBy("cat_mch3_code", "day").agg(F.sum("prop").alias("_pd"))
-    amt = new_pairs.withColumn("_last", F.dayofmonth(F.last_day("start_of_month")))
-    fac = (amt.join(per_day, on="cat_mch3_code", how="inner").filter(F.col("day") <= F.col("_last"))
-           .groupBy("cat_mch3_code", "franchise_code", "start_of_month", "sales_target_value", "_last")
-           .agg(F.sum("_pd").alias("_p"))
-           .withColumn("_f", F.when(F.col("_p") != 0, F.col("sales_target_value") / F.col("_p"))))
-    j = shares.join(fac.select("cat_mch3_code", "franchise_code", "start_of_month", "_last", "_f"),
-                    on="cat_mch3_code", how="inner").filter(F.col("day") <= F.col("_last"))
-    daily_alloc = j.select(
-        "article_code", "franchise_code",
-        F.date_add(F.col("start_of_month"), F.col("day") - 1).alias("data_date"),
-        F.col("start_of_month").alias("month"), (F.col("prop") * F.col("_f")).alias("sales_target_value"))
-    return weekly(daily_alloc, "sales_target_value", "start_of_week", "start_of_month").select(
-        "article_code", "franchise_code", "start_of_week", "start_of_month", "sales_target_value")
+    shares = day_shares(pooled, ["cat_mch3_code"], day_counts(spark, first, last))
+    days = (new_pairs.select("start_of_month").distinct()
+            .withColumn("date", F.explode(F.sequence("start_of_month", F.last_day("start_of_month"))))
+            .select("start_of_month", F.dayofmonth("date").alias("day"), D.week_start("date").alias("start_of_week")))
+    weeks = shares.join(days, "day").groupBy("cat_mch3_code", "start_of_month", "start_of_week", "article_code").agg(
+        F.sum("prop").alias("_share"))
+    totals = weeks.groupBy("cat_mch3_code", "start_of_month").agg(F.sum("_share").alias("_total"))
+    of_week = (new_pairs.join(totals, ["cat_mch3_code", "start_of_month"])
+               .join(days.select("start_of_month", "start_of_week").distinct(), "start_of_month"))
+    return weeks.join(of_week, ["cat_mch3_code", "start_of_month", "start_of_week"]).select(
+        "article_code", "franchise_code", "start_of_week", "start_of_month",
+        (F.col("sales_target_value") * F.col("_share") / F.col("_total")).alias("sales_target_value"))
 
 
 # --------------------------------------------------------------------------- queries over a table folder
@@ -148,6 +156,9 @@ class TargetInputs:
     def category_shop(self):
         return category_shop_target(self.category(), self.shop())
 
+    def opening(self):
+        return opening_shop_target(self.category(), current_previous(self.t.opening_targets, "fc", "franchise_code"))
+
     def article_from_category_shop(self):
         return allocate_category_shop_target(self.spark, self.daily(), self.master, self.category_shop())
 
@@ -174,8 +185,9 @@ def article_target_from_category_shop(spark: SparkSession, base: str) -> DataFra
 
 
 def article_target_new_shops(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly article targets of shops about to open and of shops new in a category."""
     ti = TargetInputs(spark, base)
-    return allocate_new_shop_target(spark, ti.daily(), ti.master, ti.category_shop())
+    return allocate_new_shop_target(spark, ti.daily(), ti.master, ti.category_shop().unionByName(ti.opening()))
 
 
 def report_target_article(spark: SparkSession, base: str) -> DataFrame:

@@ -67,10 +67,6 @@ def output_dir(spark: SparkSession) -> str:
     return (d or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path below the shared folder, unique to this call."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
 
 _SHIPPED_FLAG = "shelfplan.package.shipped"
 

@@ -76,3 +76,8 @@ def test_clean_field_is_idempotent(spark):
     twice = once.select(C.clean_field("c").alias("c"))
     assert once.collect() == twice.collect()
     assert [r.c for r in once.collect()] == ["a_b", "x", None, ""]
+
+
+def test_int_or_zero(spark):
+    rows = spark.createDataFrame([(" 12 ",), ("pancakes",), ("",), ("99999999999",), (None,), ("-3",)], "t string")
+    assert [r[0] for r in rows.select(C.int_or_zero("t")).collect()] == [12, 0, 0, 0, None, -3]

@@ -455,3 +455,38 @@ def test_billed_orders_leave_the_residue_in_the_same_change(spark, monkeypatch):
            for r in snapshots.read(spark, store, "billing_to_orders").collect()}
     assert got == {"o1": (2.0, 1, d2), "o2": (1.0, 0, None), "o3": (1.0, 1, d2)}
     assert settle(*new) == [] and residue() == ["o4"]
+
+
+def test_new_shops_take_the_assortment_of_the_category(spark):
+    # Made-up sales: 40 articles of one category in shop S, one article of another.
+    day = dt.date(2024, 6, 3)
+    sold = [(f"a{i}", "S", day + dt.timedelta(days=i % 20), day.replace(day=1), 3 + (day.day + i % 20 - 1), float(1 + i)) for i in range(40)]
+    daily = spark.createDataFrame([(a, s, d, m, d.day, v) for a, s, d, m, _, v in sold] + [("b", "S", day, day.replace(day=1), day.day, 5.0)],
+                                  "article_code string, franchise_code string, data_date date, start_of_month date, day int, actual_sales_value double")
+    master = spark.createDataFrame([(f"a{i}", "A") for i in range(40)] + [("b", "B")], "article_code string, cat_mch3_code string")
+    months = [dt.date(2024, 7, 1), dt.date(2025, 2, 1)]
+    category = spark.createDataFrame([(c, m, t) for m in months for c, t in (("A", 30.0), ("B", 10.0), ("C", None))],
+                                     "cat_mch3_code string, start_of_month date, current_target double")
+    opening = spark.createDataFrame([(s, m, 400.0) for s in ("N1", "N2") for m in months], "franchise_code string, start_of_month date, current_target double")
+    targets = T.opening_shop_target(category, opening).union(spark.createDataFrame([("A", "S", months[0], 7.0)]))
+    rows = T.allocate_new_shop_target(spark, daily, master, targets).collect()
+    sums = {}
+    for r in rows:
+        key = r.franchise_code, r.article_code[0], r.start_of_month
+        sums[key] = sums.get(key, 0) + r.sales_target_value
+    assert {k: round(v, 6) for k, v in sums.items()} == {(s, c, m): t for s in ("N1", "N2") for m in months for c, t in (("a", 300.0), ("b", 100.0))}
+    assert len({(r.franchise_code, r.article_code, r.start_of_month, r.start_of_week) for r in rows}) == len(rows)
+    by_article = {a: sum(r.sales_target_value for r in rows if r.article_code == a) for a in ("a0", "a20")}
+    assert abs(by_article["a20"] / by_article["a0"] - 21) < 1e-6
+
+
+def test_pairs_without_a_forecast_have_every_week(spark):
+    monday, july = dt.date(2024, 7, 29), dt.date(2024, 7, 1)
+    rows = spark.createDataFrame([("a", "S", monday, july, 2.5), ("a", "S", monday, july, 1.0), ("x", "S", monday, july, 9.0)],
+                                 "article_code string, franchise_code string, forecast_week date, forecast_month date, forecast_value double")
+    mapping = spark.createDataFrame([("a", "S"), ("b", "S"), ("b", "S")], "article_code string, franchise_code string")
+    got = {(r.article_code, r.forecast_week, r.forecast_month): r.forecast_value
+           for r in FC.every_week(rows, mapping, "2024-07-15", months=2).collect()}
+    weeks = [(july + dt.timedelta(days=7 * n), july) for n in range(5)] + [
+        (monday + dt.timedelta(days=7 * n), dt.date(2024, 8, 1)) for n in range(5)]
+    assert got == {(a, *w): 3.5 if (a, *w) == ("a", monday, july) else 0.0 for a in "ab" for w in weeks}
