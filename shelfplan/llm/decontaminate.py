@@ -2,25 +2,25 @@
 
 The items form an inverted index with BM25 weights, scaled so that a passage with all words
 of an item scores 1. Every passage of every document is a query. Items are stored in blocks,
-and for each term the index keeps its largest weight in each block: a block whose largest
-weights for the passage's terms do not add up to the threshold cannot hold a match and is
-skipped (block-max WAND). The items of the other blocks are scored, and for each one above the
+and for each term the index lists the blocks that hold it, with its largest weight in each: a block
+whose largest weights for the passage's terms do not add up to the threshold cannot hold a match and
+is skipped (block-max WAND). The items of the other blocks are scored, and for each one above the
 threshold the word shingles of its question and of its answer are looked up in the passage.
 
-Items are indexed in slices of a bounded size, shortest first; each slice is broadcast and
-queried in its own pass, so a benchmark may have any number of items.
+Word weights are counted over all items. The index itself is made in slices of a bounded size, shortest
+items first; each slice is broadcast and queried in its own pass, so a benchmark may have any number of items.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfplan.llm.workspace import stage, table
@@ -30,18 +30,19 @@ SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 MIN_SCORE = 0.6
 ITEMS_PER_BLOCK = 16
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
+BOUNDS_AT_ONCE = 1 << 20
 K1, B = 1.2, 0.75
 
 find_words = re.compile(r"\w+").findall
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
+def shingles(words: list[int]) -> set[tuple[int, ...]]:
     """Runs of five words; of a shorter text, the whole."""
     return {tuple(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))} if words else set()
 
 
-def overlap(part: list[str], passage: set[tuple[str, ...]], words: list[str]) -> float:
+def overlap(part: list[int], passage: set[tuple[int, ...]], words: list[int]) -> float:
     """Share of the shingles of ``part`` that the passage has; 1 for an empty part."""
     if len(part) < SHINGLE_WORDS:
         n = len(part)
@@ -50,34 +51,55 @@ def overlap(part: list[str], passage: set[tuple[str, ...]], words: list[str]) ->
     return len(own & passage) / len(own)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges one after the other, and the range that each is from."""
+    sizes = ends - starts
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(source)) + (starts - np.cumsum(sizes) + sizes)[source], source
+
+
 class ItemIndex:
-    """BM25 index of (item id, question, answer) rows with block maxima."""
-
-    def __init__(self, items: list[tuple[int, str, str]]):
-        parts = [(i, find_words((q or "").lower()), find_words((a or "").lower())) for i, q, a in items]
-        self.items = sorted((p for p in parts if p[1] or p[2]), key=lambda p: (len(p[1]) + len(p[2]), p[0]))
-        counts = [Counter(q + a) for _, q, a in self.items]
-        lengths = [sum(c.values()) for c in counts]
-        self.longest = max(lengths, default=1)
-        in_items = Counter(t for c in counts for t in c)
-        self.terms = {t: k for k, t in enumerate(in_items)}
-        n, mean = len(self.items), sum(lengths) / max(1, len(lengths))
-        self.weights = np.zeros((len(self.terms), -(-n // ITEMS_PER_BLOCK), ITEMS_PER_BLOCK), dtype=np.float32)
-        for k, (c, length) in enumerate(zip(counts, lengths)):
-            norm = K1 * (1 - B + B * length / mean)
-            of_term = {t: np.log(1 + (n - in_items[t] + 0.5) / (in_items[t] + 0.5)) * f * (K1 + 1) / (f + norm) for t, f in c.items()}
-            total = sum(of_term.values())
-            for t, w in of_term.items():
-                self.weights[self.terms[t], k // ITEMS_PER_BLOCK, k % ITEMS_PER_BLOCK] = w / total
-        self.block_max = self.weights.max(2, initial=0)
-        self.most = self.block_max.max(1, initial=0)
-
-    def search(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
-        """(item position, score) of all items that score ``MIN_SCORE`` for a passage's distinct terms."""
-        for block in np.flatnonzero(self.block_max[terms].sum(0) >= MIN_SCORE):
-            scores = self.weights[terms, block].sum(0)
-            for k in np.flatnonzero(scores >= MIN_SCORE):
-                yield int(block) * ITEMS_PER_BLOCK + int(k), float(scores[k])
+    """Postings of some weighted items, in blocks, with the largest weight of each term in each block.
+
+    Takes rows of ``weighted_items``. Words are numbered, and those of no item are -1.
+    """
+
+    def __init__(self, items: list[Row]):
+        self.ids = [row.item_id for row in items]
+        self.terms: dict[str, int] = {}
+        number = lambda words: np.array([self.terms.setdefault(w, len(self.terms)) for w in words], dtype=np.int32)
+        self.parts = [(number(row.question), number(row.answer)) for row in items]
+        self.longest = max((len(q) + len(a) for q, a in self.parts), default=1)
+        sizes = [len(row.weights) for row in items]
+        term = number(w.term for row in items for w in row.weights)
+        weight = np.fromiter((w.weight for row in items for w in row.weights), dtype=np.float64, count=len(term))
+        item = np.repeat(np.arange(len(items), dtype=np.int32), sizes)
+        order = np.lexsort((item, term))
+        term, self.item, self.weight = term[order], item[order], weight[order]
+        self.n_blocks = -(-len(items) // ITEMS_PER_BLOCK)
+        # An entry stands for a term in a block: its postings are those from its own start to the next one's.
+        block = self.item // ITEMS_PER_BLOCK
+        first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        self.entry_start = np.append(first, len(term))
+        self.entry_block = block[first]
+        self.entry_max = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.term_start = np.searchsorted(term[first], np.arange(len(self.terms) + 1))
+        self.term_max = np.maximum.reduceat(self.entry_max, self.term_start[:-1]) if len(first) else np.zeros(0)
+
+    def search(self, passage: np.ndarray, term: np.ndarray, n_passages: int) -> Iterator[tuple[int, int, float]]:
+        """(passage, item position, score) of all items that score ``MIN_SCORE`` for the distinct (passage, term) pairs."""
+        enough = MIN_SCORE - 1e-9
+        likely = np.bincount(passage, self.term_max[term], n_passages)[passage] >= enough
+        passage, term = passage[likely], term[likely]
+        entry, pair = _ranges(self.term_start[term], self.term_start[term + 1])
+        cell = passage[pair] * self.n_blocks + self.entry_block[entry]
+        open_ = np.bincount(cell, self.entry_max[entry], n_passages * self.n_blocks)[cell] >= enough
+        entry, pair = entry[open_], pair[open_]
+        posting, source = _ranges(self.entry_start[entry], self.entry_start[entry + 1])
+        both, place = np.unique(passage[pair[source]] * len(self.ids) + self.item[posting], return_inverse=True)
+        scores = np.bincount(place, self.weight[posting], len(both))
+        for k in np.flatnonzero(scores >= enough):
+            yield *divmod(int(both[k]), len(self.ids)), float(scores[k])
 
     def matches(self, text: str) -> dict[int, tuple[float, float, float]]:
         """For each item in the text: score, question overlap and answer overlap of its best passage.
@@ -85,35 +107,60 @@ class ItemIndex:
         Passages are twice as long as the longest item and overlap by half, so every item
         lies whole in one of them.
         """
-        words, found = find_words(text.lower()), {}
-        ids = np.fromiter((self.terms.get(w, -1) for w in words), dtype=np.int64, count=len(words))
-        bound = np.concatenate([[0], np.cumsum(np.where(ids >= 0, self.most[ids], 0))]) if len(self.terms) else np.zeros(len(words) + 1)
-        starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
-        for start, end in zip(starts, ends):
-            if bound[end] - bound[start] < MIN_SCORE:
-                continue
-            terms = np.unique(ids[start:end])
-            passage = None
-            for k, score in self.search(terms[terms >= 0]):
-                item, question, answer = self.items[k]
-                here = words[start:end]
-                passage = passage or shingles(here)
-                both = overlap(question, passage, here), overlap(answer, passage, here)
-                if min(both) >= MIN_OVERLAP and (item not in found or found[item][0] < score):
-                    found[item] = (score, *both)
+        found = {}
+        ids = np.fromiter((self.terms.get(m, -1) for m in find_words(text.lower())), dtype=np.int64)
+        n_passages = max(1, -(-len(ids) // self.longest) - 1)
+        at_once = max(1, BOUNDS_AT_ONCE // (2 * self.longest * self.n_blocks))
+        for first in range(0, n_passages, at_once):
+            last = min(first + at_once, n_passages)
+            words = ids[first * self.longest:(last + 1) * self.longest]
+            half = np.arange(len(words)) // self.longest
+            in_two = np.concatenate([half, half - 1]), np.concatenate([words, words])
+            real = (in_two[0] >= 0) & (in_two[0] < last - first) & (in_two[1] >= 0)
+            pairs = np.unique(in_two[0][real] * len(self.terms) + in_two[1][real])
+            at, passage = -1, set()
+            for k, item, score in self.search(*np.divmod(pairs, max(1, len(self.terms))), last - first):
+                if k != at:
+                    at, here = k, words[k * self.longest:(k + 2) * self.longest].tolist()
+                    passage = shingles(here)
+                both = [overlap(part.tolist(), passage, here) for part in self.parts[item]]
+                key = self.ids[item]
+                if min(both) >= MIN_OVERLAP and (key not in found or found[key][0] < score):
+                    found[key] = (score, *both)
         return found
 
 
-def _slices(items: DataFrame) -> Iterator[list[tuple[int, str, str]]]:
-    """All items, shortest first, in lists of at most ``SLICE_BYTES`` of text or one item."""
+def weighted_items(items: DataFrame) -> DataFrame:
+    """Rows (item_id, question, answer, n_words, weights): the words of both parts, and the BM25 weight of each distinct word.
+
+    The weights of an item add up to 1. Items without any word have no row.
+    """
+    @F.pandas_udf("array<string>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: find_words((text or "").lower()))
+
+    parts = items.select(F.monotonically_increasing_id().alias("row"), "item_id", words("question").alias("question"), words("answer").alias("answer"))
+    parts = stage(parts.withColumn("n_words", F.size("question") + F.size("answer")).filter("n_words > 0"), "item-words")
+    of_all = parts.agg(F.count("*").alias("n"), F.avg("n_words").alias("mean")).first()
+    counts = parts.select("row", "n_words", F.explode(F.concat("question", "answer")).alias("term")).groupBy("row", "n_words", "term").agg(F.count("*").alias("times"))
+    held_by = counts.groupBy("term").agg(F.count("*").alias("n_items"))
+    rarity = F.log(1 + (of_all.n - F.col("n_items") + 0.5) / (F.col("n_items") + 0.5))
+    norm = K1 * (1 - B + B * F.col("n_words") / (of_all.mean or 1.0))
+    weights = (counts.join(held_by, "term").withColumn("weight", rarity * F.col("times") * (K1 + 1) / (F.col("times") + norm))
+               .groupBy("row").agg(F.sum("weight").alias("total"), F.collect_list(F.struct("term", "weight")).alias("weights")))
+    share = F.transform("weights", lambda w: F.struct(w["term"].alias("term"), (w["weight"] / F.col("total")).alias("weight")))
+    return parts.join(weights, "row").select("item_id", "question", "answer", "n_words", share.alias("weights"))
+
+
+def _slices(items: DataFrame) -> Iterator[list[Row]]:
+    """All weighted items, shortest first, in lists of at most ``SLICE_BYTES`` of text or one item."""
     some, size = [], 0
-    for row in items.orderBy(F.length(F.concat_ws(" ", "question", "answer")), "item_id").toLocalIterator():
-        more = len(row.question or "") + len(row.answer or "")
+    for row in items.orderBy("n_words", "item_id").toLocalIterator():
+        more = sum(len(word) + 1 for word in row.question + row.answer)
         if some and size + more > SLICE_BYTES:
             yield some
             some, size = [], 0
-        some.append((row.item_id, row.question, row.answer))
+        some.append(row)
         size += more
     if some:
         yield some
@@ -142,7 +189,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, score double, question_overlap double, answer_overlap double"
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = []
-    for some in _slices(items):
+    for some in _slices(weighted_items(items)):
         index = spark.sparkContext.broadcast(ItemIndex(some))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:

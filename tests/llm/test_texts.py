@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfplan.llm import decontaminate, html_text, personal_data, secret_scan
@@ -123,6 +127,52 @@ def test_slices_of_the_benchmark_find_the_same(spark, make_docs, prose, monkeypa
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, items).collect()} == {(i, i) for i in range(30)}
 
 
+def scores_of_all_items(items, text):
+    """Score and overlaps of each item found in a text, from every item and passage."""
+    words = {i: (q.split(), a.split()) for i, q, a in items}
+    sizes = {i: len(q + a) for i, (q, a) in words.items()}
+    mean, longest = sum(sizes.values()) / len(sizes), max(sizes.values())
+    holding = Counter(t for q, a in words.values() for t in set(q + a))
+
+    def weights(i):
+        norm = 1.2 * (0.25 + 0.75 * sizes[i] / mean)
+        of_term = {t: math.log(1 + (len(items) - holding[t] + 0.5) / (holding[t] + 0.5)) * 2.2 * n / (n + norm)
+                   for t, n in Counter(sum(words[i], [])).items()}
+        return {t: w / sum(of_term.values()) for t, w in of_term.items()}
+
+    def share(part, here):
+        runs = [part[k:k + 5] for k in range(max(1, len(part) - 4))]
+        return sum(any(here[k:k + len(r)] == r for k in range(len(here) - len(r) + 1)) for r in runs) / len(runs)
+
+    own, found = {i: weights(i) for i in words}, {}
+    every = text.split()
+    for start in range(0, max(1, len(every) - longest), longest):
+        here = every[start:start + 2 * longest]
+        for i, (q, a) in words.items():
+            score = sum(w for t, w in own[i].items() if t in set(here))
+            if score >= 0.6 and min(share(q, here), share(a, here)) >= 0.8 and score > found.get(i, (0,))[0]:
+                found[i] = (score, share(q, here), share(a, here))
+    return found
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 1])
+def test_index_finds_what_scoring_every_item_finds(spark, make_docs, monkeypatch, at_once):
+    chance = random.Random(3)
+    some = lambda n: " ".join(chance.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    items = [(i, some(chance.randint(6, 20)), some(chance.randint(0, 7))) for i in range(60)]
+    texts = []
+    for _, q, a in items:
+        changed = q.split()
+        changed[chance.randrange(len(changed)) if chance.random() < 0.5 else -1] = "z"
+        texts.append(f"{some(chance.randint(0, 60))} {' '.join(changed)} {some(chance.randint(0, 4))} {a} {some(30)}")
+    monkeypatch.setattr(decontaminate, "BOUNDS_AT_ONCE", at_once)
+    rows = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = {(r.doc_id, r.item_id): (r.score, r.question_overlap, r.answer_overlap) for r in decontaminate.find_items(make_docs(texts), rows).collect()}
+    wanted = {(k, i): how for k, text in enumerate(texts) for i, how in scores_of_all_items(items, text).items()}
+    assert len(wanted) > 20 and found.keys() == wanted.keys()
+    assert all(how == pytest.approx(wanted[key]) for key, how in found.items())
+
+
 def test_last_sentence_is_the_answer(spark):
     rows = spark.createDataFrame([(1, "What is it? A cat."), (2, "One part"), (3, None), (None, "x")], "item_id long, text string")
     got = {r.item_id: (r.question, r.answer) for r in decontaminate.question_and_answer(rows).collect()}
