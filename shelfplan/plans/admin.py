@@ -18,7 +18,7 @@ from shelfplan.functions.hashing import hash32, hash64
 from shelfplan.plans.masters import article_master, franchise_master
 from shelfplan.plans.sales import RUN_DATE, billing_lines, daily_sales
 from shelfplan.session import output_dir
-from shelfplan.sources import store
+from shelfplan.sources import snapshots, store
 from shelfplan.sources.extracts import clean_extract
 from shelfplan.sources.tables import INPUT_TABLES, Tables
 
@@ -201,10 +201,13 @@ def backup_copy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reshape_migration(spark: SparkSession, base: str) -> DataFrame:
-    st = Tables(spark, base).sales_targets
-    return st.select(F.trim("code").alias("code"), "target_level", "start_of_month",
-                     F.round(F.col("sales_target_value"), 6).cast("decimal(20,6)").alias("sales_target_value"),
-                     F.to_date("update_date").alias("update_date"))
+    """Store the sales targets, move the stored table to its new layout and return what it then holds."""
+    folder = f"{output_dir(spark)}/migrations"
+    snapshots.publish(spark, folder, snapshots.write(Tables(spark, base).sales_targets, folder, "sales_targets", replaced=None))
+    snapshots.reshape(spark, folder, "sales_targets", [
+        F.trim("code").alias("code"), "target_level", "start_of_month",
+        F.round("sales_target_value", 6).cast("decimal(20,6)").alias("sales_target_value"), F.to_date("update_date").alias("update_date")])
+    return snapshots.read(spark, folder, "sales_targets")
 
 
 def table_row_counts(spark: SparkSession, base: str) -> DataFrame:

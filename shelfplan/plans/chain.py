@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfplan.functions import dates as D
 from shelfplan.operators.merge import Guard, and_guards, changed_guard, recency_guard, tolerance_guard, upsert
 from shelfplan.operators.persist import materialize
-from shelfplan.plans import admin, forecast, ingest, masters, replenish, reports, sales, sales_history, targets
+from shelfplan.plans import admin, forecast, ingest, masters, overrides, replenish, reports, sales, sales_history, targets
 from shelfplan.plans.masters import article_master
 from shelfplan.plans.sales import daily_sales
 from shelfplan.sources import snapshots
@@ -104,6 +104,9 @@ class PlanningRun:
     def min_max(self, tier: str) -> DataFrame:
         return replenish.with_overrides(self.replenish.min_max(tier), self.t.manual_overrides, tier, "min_max")
 
+    def planned(self, tier: str) -> DataFrame:
+        return overrides.planned_values(self.replenish.min_max(tier), self.t.manual_overrides, tier)
+
     def statistics(self) -> DataFrame:
         """Rolling sales statistics of the month that the classes are computed for."""
         month = replenish.class_month()
@@ -146,6 +149,9 @@ NIGHTLY_STEPS: list[tuple[str, Callable[[PlanningRun], DataFrame]]] = [
     ("min_max_fc", lambda r: r.min_max("fc")),
     ("min_max_rdc", lambda r: r.min_max("rdc")),
     ("min_max_dc", lambda r: r.min_max("dc")),
+    ("planning_report_fc", lambda r: r.planned("fc")),
+    ("planning_report_rdc", lambda r: r.planned("rdc")),
+    ("planning_report_dc", lambda r: r.planned("dc")),
     ("manual_overrides", lambda r: replenish.versioned_overrides(r.t.manual_overrides)),
     ("report_sales", lambda r: reports.sales_week_month(r.replenish.daily(), r.master, r.replenish.shops)),
     ("payload_check", lambda r: ingest.validate_payloads(r.t.payloads)),
@@ -191,6 +197,7 @@ MERGED_TABLES: dict[str, Merged] = {
     **{f"{kind}_{tier}": Merged(["article_code", *keys, "start_of_month"], None, "start_of_month")
        for kind in ("abc_class", "min_max")
        for tier, keys in (("fc", ["franchise_code"]), ("rdc", ["dc_code", "rdc_code"]), ("dc", ["dc_code"]))},
+    **{f"planning_report_{tier}": Merged(["article_code", *keys]) for tier, keys in replenish.TIER_KEYS.items()},
 }
 
 # Tables whose months are replaced as a whole by those of a run; earlier months stay.
@@ -202,6 +209,8 @@ def store_result(run: PlanningRun, name: str, df: DataFrame, store: str) -> int:
     """Store the result of a step; returns how many rows this inserted or changed, or replaced."""
     if name == "billing_to_orders":
         return sales.settle_orders(run.replenish.orders(), df, store).count()
+    if name.startswith("planning_report_"):
+        df = overrides.planning_report(snapshots.read(run.spark, store, name), df, name.removeprefix("planning_report_"))
     if name in MERGED_TABLES:
         merged = MERGED_TABLES[name]
         part = snapshots.month_part(merged.month) if merged.month else None

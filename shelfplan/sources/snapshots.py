@@ -151,6 +151,14 @@ def publish(spark: SparkSession, store: str, *changes: Written, batch: tuple[str
     _publish(spark, store, now)
 
 
+def reshape(spark: SparkSession, store: str, table: str, columns: Sequence[Column | str], part: Column | str | None = None) -> None:
+    """Give a table new columns, made from its old ones; every row stays.
+
+    ``part`` is taken from the new columns. Readers see the old table until all of the new one is written.
+    """
+    publish(spark, store, write(read(spark, store, table).select(*columns), store, table, part, replaced=None))
+
+
 def add_batch(rows: DataFrame, store: str, table: str, batch_id: int, part: Column | str | None = None,
               combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Add a micro-batch of a stream to a table, once: a batch that is replayed after a restart changes nothing.
