@@ -91,12 +91,27 @@ class PlanningRun:
         self.targets.__dict__.setdefault("_memo", {}).update({
             ("article_master", ()): self.replenish.article_master(), ("daily", ()): self.replenish.daily()})
         self.t = self.replenish.t
+        # Rows that this run inserted into or changed in the stored tables, by table.
+        self.changed: dict[str, DataFrame] = {}
 
     @property
     def master(self) -> DataFrame:
         return self.replenish.article_master()
 
 
+    def months_to_report(self) -> list[dt.date] | None:
+        """Months whose sales report this run alters; None if it did not merge all that the report is made of.
+
+        These are the months of changed sales, and those in which articles or shops with changed master rows sold.
+        """
+        if not {"daily_sales", "article_master", "franchise_master"} <= self.changed.keys():
+            return None
+        daily = self.replenish.daily()
+        months = self.changed["daily_sales"].select(D.month_start("data_date").alias("start_of_month"))
+        for table, key in (("article_master", "article_code"), ("franchise_master", "franchise_code")):
+            months = months.union(daily.join(self.changed[table].select(key), key, "left_semi").select("start_of_month"))
+        return [r[0] for r in months.distinct().collect()]
+
     def classes(self, tier: str) -> DataFrame:
         classes = replenish.with_overrides(self.replenish.classes(tier), self.t.manual_overrides, tier, "class")
         return replenish.abc_output(classes, tier, "manual_class")
@@ -217,7 +232,13 @@ def store_result(run: PlanningRun, name: str, df: DataFrame, store: str) -> int:
         written, changed = snapshots.merge(df, store, name, merged.keys, merged.guard, part)
         if written:
             snapshots.publish(run.spark, store, written)
+        run.changed[name] = changed
         return changed.count()
+    if name == "report_sales" and name in snapshots.snapshot(run.spark, store).parts:
+        months = run.months_to_report()
+        if months == []:
+            return 0
+        df = df if months is None else df.filter(F.col("start_of_month").isin(months))
     month = MONTHLY_TABLES.get(name)
     written = snapshots.write(df, store, name, snapshots.month_part(month) if month else None,
                               replaced=snapshots.OWN_PARTS if month else None)

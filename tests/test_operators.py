@@ -362,6 +362,40 @@ def test_nightly_chain_writes_every_step(spark, sf0001):
     assert all(after[name] == before[name] for name in chain.MERGED_TABLES)
 
 
+def test_sales_report_is_refreshed_where_sales_or_masters_changed(spark, sf0001):
+    import tempfile
+
+    from shelfplan.plans import chain
+    from shelfplan.sources import snapshots
+    out = tempfile.mkdtemp(prefix="report-")
+    steps = [(n, build) for n, build in chain.NIGHTLY_STEPS if n in ("article_master", "franchise_master", "daily_sales", "report_sales")]
+    first = chain.PlanningRun(spark, sf0001)
+    master, shops, daily = first.master, first.replenish.shops, first.replenish.daily()
+    months = sorted(r[0] for r in daily.select("start_of_month").distinct().collect())
+    some = daily.orderBy("data_date", "article_code", "franchise_code").first()
+    renamed = F.when(F.col("article_code") == some.article_code, "New name").otherwise(F.col("article_name"))
+    dearer = F.when(F.col("start_of_month") == months[-1], F.col("actual_sales_value") + 1).otherwise(F.col("actual_sales_value"))
+
+    def run(master, daily):
+        """Stores the steps; returns the rows written to the report and the months whose files changed."""
+        today = chain.PlanningRun(spark, sf0001)
+        today.replenish.__dict__.setdefault("_memo", {}).update({("article_master", ()): master, ("shops", ()): shops, ("daily", ()): daily})
+        before = snapshots.snapshot(spark, out).parts.get("report_sales", {})
+        written = [chain.store_result(today, name, build(today), out) for name, build in steps][-1]
+        after = snapshots.snapshot(spark, out).parts["report_sales"]
+        wanted = RP.sales_week_month(daily, master, shops)
+        assert sorted(map(str, snapshots.read(spark, out, "report_sales").collect())) == sorted(map(str, wanted.collect()))
+        return written, {m for m in after if after[m] != before.get(m)}
+
+    names = lambda some: {m.strftime("%Y-%m") for m in some}
+    assert run(master, daily) == (RP.sales_week_month(daily, master, shops).count(), names(months))
+    assert run(master, daily) == (0, set())
+    daily = daily.withColumn("actual_sales_value", dearer.cast(daily.schema["actual_sales_value"].dataType))
+    assert run(master, daily)[1] == names(months[-1:])
+    sold_in = {r[0] for r in daily.filter(F.col("article_code") == some.article_code).select("start_of_month").distinct().collect()}
+    assert run(master.withColumn("article_name", renamed), daily)[1] == names(sold_in)
+
+
 def test_planner_overrides_stay_when_a_table_is_computed_again(spark):
     month = dt.date(2024, 6, 1)
     at = dt.datetime(2024, 6, 2)
