@@ -37,8 +37,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 LONG_WORD = 500
 WORDS_PER_QUERY = 25_000
 SLICE_BYTES = 1 << 20
-# Words kept in memory, half of them with a space before them: at most about 60 MB in a worker.
-WORDS_KEPT = 200_000
+# Words kept in memory, half of them with a space before them: at most about 90 MB in a worker.
+WORDS_KEPT = 400_000
 
 ENCODE_SQL = """
 WITH RECURSIVE parts(word, ids, best) AS (
@@ -71,10 +71,13 @@ def read_ranks(text: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, text.splitlines()) if token}
 
 
-def _lists(parts: list[bytes]) -> pa.Array:
-    """An Arrow array of integer lists from little-endian 32-bit numbers."""
-    offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts], dtype=np.int64)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
+def _lists(parts: list[bytes], numbers: np.ndarray | None = None) -> pa.Array:
+    """An Arrow array of integer lists from little-endian 32-bit numbers; with ``numbers``, one of them for each byte."""
+    ends = np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))
+    joined = b"".join(parts)
+    values = np.frombuffer(joined, dtype="<i4") if numbers is None else numbers[np.frombuffer(joined, dtype=np.uint8)]
+    offsets = np.concatenate([[0], ends // 4 if numbers is None else ends]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 class WordCodec:
@@ -114,14 +117,13 @@ class WordCodec:
             elif len(data) > LONG_WORD:
                 found[word] = np.array(self._library.encode_ordinary(word), dtype="<i4").tobytes()
             else:
-                rest.append(word)
+                rest.append((word, data))
         for start in range(0, len(rest), WORDS_PER_QUERY):
             some = rest[start:start + WORDS_PER_QUERY]
-            as_bytes = [self.byte_ids[np.frombuffer(w.encode(), dtype=np.uint8)].tobytes() for w in some]
-            self._load("words", word=pa.array(range(len(some)), pa.int32()), ids=_lists(as_bytes))
+            self._load("words", word=pa.array(range(len(some)), pa.int32()), ids=_lists([data for _, data in some], self.byte_ids))
             ids = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
             data, ends = ids.flatten().to_numpy().astype("<i4").tobytes(), np.cumsum(ids.value_lengths().to_numpy()) * 4
-            found.update(zip(some, (data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
+            found.update(zip((word for word, _ in some), (data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))))
         return found
 
     def decode(self, sequences: list[bytes]) -> list[bytes]:
