@@ -8,8 +8,9 @@ applying anything twice:
   flattened, and its newest row per key stored. The newest row over all batches is
   the table (newest batch time, later arrival breaking ties), so the result does not
   depend on how the requests are cut into batches.
-* ``dedupe_stream``: of re-delivered billing lines, those are stored that no earlier
-  batch has stored, however late they arrive; only the months of a batch are looked up.
+* ``dedupe_stream``: each batch stores its own distinct billing lines, and the distinct lines over
+  all batches are the table, so a line that is delivered again drops out however late it comes,
+  and no batch has to look up earlier ones.
 * ``daily_sales_stream``: each batch stores its own totals per article, shop and day,
   and the table is their sum, so late lines update their day and no state is kept.
 
@@ -40,10 +41,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def _source(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """File stream over a Parquet dataset given as a folder or as a single file."""
+# Bytes of new files that one batch takes: each batch has a fixed cost, so their number should follow the amount of data, not of files.
+BATCH_SIZE = 128 * 2 ** 20
+
+
+def _source(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
+    """File stream over a Parquet dataset given as a folder or as a single file.
+
+    A batch takes ``max_files`` files, or files of ``BATCH_SIZE`` bytes in all if that is None.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*limit)
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("basePath", parent).parquet(f"{parent}/{name}*")
@@ -87,26 +96,27 @@ def ingest_upsert_stream(spark: SparkSession, payload_path: str, run_dir: str, m
 DEDUPE_OUTPUT = ["billing_no", "soff", "sale_order", "item_number", "article_id", "create_date", "sale_qty", "net_inc_tax"]
 
 
-def add_new_lines(batch: DataFrame, run_dir: str, batch_id: int) -> None:
-    """Store the lines of a micro-batch that no earlier batch has stored.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines of several batches.
 
-    Only the stored months that the batch touches are read.
+    They are dealt out by their columns first: lines of different batches seldom repeat, and a task that looked for
+    repeats in what it reads would hold nearly all of it in memory.
     """
-    lines = batch.withColumn("month", F.trunc(C.parse_date("create_date"), "month")).filter("month is not null").dropDuplicates()
-    months = [r[0] for r in lines.select(snapshots.month_part("month")).distinct().collect()]
-    stored = snapshots.read(batch.sparkSession, run_dir, "lines", months)
-    if stored is not None:
-        same = C.all_of([F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in lines.columns])
-        lines = lines.alias("new").join(stored.alias("old"), same, "left_anti")
-    snapshots.add_batch(lines, run_dir, "lines", batch_id, snapshots.month_part("month"))
+    return lines.repartition(*lines.columns).distinct()
+
+
+def add_lines(batch: DataFrame, run_dir: str, batch_id: int) -> None:
+    """Store the distinct dated lines of a micro-batch."""
+    lines = batch.filter(C.parse_date("create_date").isNotNull()).distinct()
+    snapshots.add_batch(lines, run_dir, "lines", batch_id, combine=distinct_lines)
 
 
-def dedupe_stream(spark: SparkSession, sales_path: str, run_dir: str, max_files: int = 1) -> DataFrame:
+def dedupe_stream(spark: SparkSession, sales_path: str, run_dir: str, max_files: int | None = 1) -> DataFrame:
     """Every distinct dated billing line once, with all its columns, however the input is cut into files."""
-    q = (_source(spark, sales_path, max_files).writeStream.foreachBatch(lambda df, bid: add_new_lines(df, run_dir, bid))
+    q = (_source(spark, sales_path, max_files).writeStream.foreachBatch(lambda df, bid: add_lines(df, run_dir, bid))
          .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return snapshots.read(spark, run_dir, "lines").drop("month")
+    return distinct_lines(snapshots.read(spark, run_dir, "lines"))
 
 
 DAILY_KEYS = ["article_code", "franchise_code", "data_date"]
@@ -137,7 +147,7 @@ def stream_ingest_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_late_dedupe(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe_stream(spark, Tables(spark, base).path("sales_extract"), new_run_dir(spark, "dedupe")).select(*DEDUPE_OUTPUT)
+    return dedupe_stream(spark, Tables(spark, base).path("sales_extract"), new_run_dir(spark, "dedupe"), max_files=None).select(*DEDUPE_OUTPUT)
 
 
 def stream_daily_sales(spark: SparkSession, base: str) -> DataFrame:

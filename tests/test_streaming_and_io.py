@@ -54,6 +54,17 @@ def test_streams_do_not_depend_on_how_the_input_is_cut(spark, sf0001):
     assert _rows(J.dedupe_stream(spark, split, run_dir)) == want
 
 
+def test_dedupe_batches_do_not_read_what_is_stored(spark, sf0001, monkeypatch):
+    src = Tables(spark, sf0001).sales_extract.limit(300)
+    split = tempfile.mkdtemp(prefix="sales-files-") + "/sales"
+    src.union(src).repartition(3).write.parquet(split)
+    reads, read = [], J.snapshots.read
+    monkeypatch.setattr(J.snapshots, "read", lambda *args, **more: reads.append(args) or read(*args, **more))
+    out = J.dedupe_stream(spark, split, tempfile.mkdtemp(prefix="stream-reads-"))
+    assert _rows(out) == _rows(src.filter(C.parse_date("create_date").isNotNull()).distinct())
+    assert len(reads) == 1
+
+
 def test_ingest_stream_is_batch_size_independent(spark, sf001):
     path = Tables(spark, sf001).path("payloads")
     one = J.ingest_upsert_stream(spark, path, tempfile.mkdtemp(prefix="stream-ingest-"))
