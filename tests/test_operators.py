@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfplan.operators.latest import latest_rows, pick_first, pick_latest
 from shelfplan.operators.merge import assign_versions, insert_ignore, recency_guard, upsert
+from shelfplan.plans import admin as A
 from shelfplan.plans import forecast as FC
 from shelfplan.plans import ingest as I
 from shelfplan.plans import replenish as R
 from shelfplan.plans import reports as RP
 from shelfplan.plans import sales as S
 from shelfplan.plans import targets as T
+from shelfplan.plans.masters import article_master
 from shelfplan.sources.tables import Tables
 
 
@@ -524,3 +526,13 @@ def test_pairs_without_a_forecast_have_every_week(spark):
     weeks = [(july + dt.timedelta(days=7 * n), july) for n in range(5)] + [
         (monday + dt.timedelta(days=7 * n), dt.date(2024, 8, 1)) for n in range(5)]
     assert got == {(a, *w): 3.5 if (a, *w) == ("a", monday, july) else 0.0 for a in "ab" for w in weeks}
+
+
+def test_article_reach_counts_shops_without_sketches_of_fixed_size(spark, sf0001):
+    out = A.article_reach_approx(spark, sf0001)
+    assert "approx_count_distinct" not in out._jdf.queryExecution().optimizedPlan().toString()
+    t = Tables(spark, sf0001)
+    exact = S.daily_sales(t.sales_extract, article_master(t.article_extract)).groupBy("article_code", "start_of_month").agg(
+        F.countDistinct("franchise_code").alias("n"))
+    both = out.join(exact, ["article_code", "start_of_month"], "full_outer").collect()
+    assert both and all(abs(r.shops - r.n) <= 0.05 * r.n for r in both)
