@@ -536,3 +536,13 @@ def test_article_reach_counts_shops_without_sketches_of_fixed_size(spark, sf0001
         F.countDistinct("franchise_code").alias("n"))
     both = out.join(exact, ["article_code", "start_of_month"], "full_outer").collect()
     assert both and all(abs(r.shops - r.n) <= 0.05 * r.n for r in both)
+
+
+def test_sales_are_summed_before_unknown_articles_drop_out(spark):
+    # Made-up billing lines: article 1 is known, and its master row comes twice.
+    columns = ["billing_no", "sale_order", "article_id", "soff", "create_date", "sale_qty", "net_inc_tax"]
+    lines = spark.createDataFrame([("b", "o", a, "s", "2024-01-05", "2", "3") for a in ("001", "1", "2")], columns)
+    daily = S.daily_sales(lines, spark.createDataFrame([("1",), ("1",)], "article_code string"))
+    assert [(r.article_code, int(r.actual_sales_qty)) for r in daily.collect()] == [("1", 4)]
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("sum(")
