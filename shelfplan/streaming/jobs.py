@@ -126,9 +126,9 @@ def daily_totals(rows: DataFrame, qty: str = "actual_sales_qty", value: str = "a
     return rows.groupBy(*DAILY_KEYS).agg(F.sum(qty).cast(QTY).alias("actual_sales_qty"), F.sum(value).cast(QTY).alias("actual_sales_value"))
 
 
-def daily_sales_stream(spark: SparkSession, sales_path: str, run_dir: str) -> DataFrame:
+def daily_sales_stream(spark: SparkSession, sales_path: str, run_dir: str, max_files: int | None = 1) -> DataFrame:
     """Daily sales from the stored totals of each micro-batch: late lines count, and no state is kept."""
-    source = _source(spark, sales_path)
+    source = _source(spark, sales_path, max_files)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = valid_sales(billing_lines(batch)).filter(F.col("data_date").isNotNull())
@@ -151,4 +151,4 @@ def stream_late_dedupe(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, base: str) -> DataFrame:
-    return daily_sales_stream(spark, Tables(spark, base).path("sales_extract"), new_run_dir(spark, "daily"))
+    return daily_sales_stream(spark, Tables(spark, base).path("sales_extract"), new_run_dir(spark, "daily"), max_files=None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions import clean as C
 from shelfplan.plans import sales as S
-from shelfplan.sources import store
+from shelfplan.sources import snapshots, store
 from shelfplan.sources.extracts import clean_extract, read_extract
 from shelfplan.sources.seeds import seed_table
 from shelfplan.sources.tables import Tables
@@ -65,6 +65,16 @@ def test_dedupe_batches_do_not_read_what_is_stored(spark, sf0001, monkeypatch):
     assert len(reads) == 1
 
 
+def test_small_sales_files_share_a_batch(spark, sf0001, monkeypatch):
+    base, run_dir = tempfile.mkdtemp(prefix="sales-base-"), tempfile.mkdtemp(prefix="stream-batches-")
+    Tables(spark, sf0001).sales_extract.limit(300).repartition(4).write.parquet(f"{base}/sales_extract.parquet")
+    monkeypatch.setattr(J, "new_run_dir", lambda *_: run_dir)
+    out = J.stream_daily_sales(spark, base)
+    assert snapshots.snapshot(spark, run_dir).batches == {"daily": 0}
+    one_by_one = J.daily_sales_stream(spark, f"{base}/sales_extract.parquet", tempfile.mkdtemp(prefix="stream-files-"))
+    assert _rows(out) == _rows(one_by_one)
+
+
 def test_ingest_stream_is_batch_size_independent(spark, sf001):
     path = Tables(spark, sf001).path("payloads")
     one = J.ingest_upsert_stream(spark, path, tempfile.mkdtemp(prefix="stream-ingest-"))
