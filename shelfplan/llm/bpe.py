@@ -36,7 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 LONG_WORD = 500
 WORDS_PER_QUERY = 25_000
-SLICE_BYTES = 1 << 20
+# Larger slices encode more new words in one query, so its fixed costs count less.
+SLICE_BYTES = 4 << 20
 # Words kept in memory, half of them with a space before them: at most about 90 MB in a worker.
 WORDS_KEPT = 400_000
 
