@@ -141,10 +141,10 @@ def tier_pairs(win: DataFrame, master: DataFrame, shops: DataFrame, tier: str) -
     return g.filter(F.col("pv") > 0)
 
 
-def abc_tier(daily: DataFrame, counts: DataFrame, master: DataFrame, shops: DataFrame, tier: str,
-             run_date=RUN_DATE, sla_months: int = 1, a: float = CLASS_A, b: float = CLASS_B) -> DataFrame:
-    month = class_month(run_date, sla_months)
-    pairs = materialize(tier_pairs(window_sales(daily, counts, month), master, shops, tier))
+def abc_tier(window: DataFrame, master: DataFrame, shops: DataFrame, tier: str, month: dt.date,
+             a: float = CLASS_A, b: float = CLASS_B) -> DataFrame:
+    """Classes of a tier from the sums of ``window_sales`` over the window that ends with ``month``."""
+    pairs = materialize(tier_pairs(window, master, shops, tier))
     return abc_classes(pairs, tier, a, b).withColumn("start_of_month", F.lit(month))
 
 
@@ -434,9 +434,20 @@ class ReplenishInputs:
     def months_of_supply(self):
         return months_of_supply(accepted_payloads(self.t.payloads))
 
+    @memoized
+    def window(self, month: dt.date):
+        """Sums of the window that ends with ``month``, the same for all tiers.
+
+        Daily sales that no other step has stored are not stored for it: only the days of the window are then summed up.
+        """
+        stored = self.__dict__["_memo"].get(("daily", ()))
+        daily = daily_sales(self.t.sales_extract, self.article_master()) if stored is None else stored
+        return window_sales(daily, self.counts(), month)
+
     @memoized
     def classes(self, tier: str, run_date=None):
-        return abc_tier(self.daily(), self.counts(), self.master, self.shops, tier, run_date or self.run_date)
+        month = class_month(run_date or self.run_date)
+        return abc_tier(self.window(month), self.master, self.shops, tier, month)
 
     @memoized
     def min_max(self, tier: str, run_date=None):
@@ -477,8 +488,8 @@ def min_max_dc(spark: SparkSession, base: str) -> DataFrame:
 
 def order_quantity_fc(spark: SparkSession, base: str) -> DataFrame:
     ri = ReplenishInputs(spark, base)
-    mm = ri.min_max("fc")
     fc = ri.forecast().article()
+    mm = ri.min_max("fc")
     out = order_quantities(mm, stock_levels(ri.t.stock_snapshots, "fc"), fc, ri.shops)
     return out.select("article_code", "franchise_code", "stock_qty", "forecast_qty", "order_qty")
 

@@ -460,6 +460,13 @@ def test_reconciliation_sums_months_apart_from_the_report(spark, sf0001):
     assert max(in_a_row) == 2
 
 
+def test_classes_store_only_the_sales_of_their_window(spark, sf0001):
+    ri = R.ReplenishInputs(spark, sf0001)
+    assert ri.classes("rdc").count() and ri.classes("dc").count()
+    month = R.class_month()
+    assert ("window", (month,)) in ri._memo and ("daily", ()) not in ri._memo
+
+
 def test_order_quantity_rules(spark, sf001):
     ri = R.ReplenishInputs(spark, sf001)
     mm = ri.min_max("fc").select("article_code", "franchise_code", "min_qty", "max_qty", "safety_stock")
