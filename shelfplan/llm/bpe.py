@@ -38,8 +38,8 @@ LONG_WORD = 500
 WORDS_PER_QUERY = 25_000
 # Larger slices encode more new words in one query, so its fixed costs count less.
 SLICE_BYTES = 4 << 20
-# Words kept in memory, half of them with a space before them: at most about 90 MB in a worker.
-WORDS_KEPT = 400_000
+# Words kept in memory, with and without a space before them: at most about 270 MB in a worker.
+WORDS_KEPT = 1_200_000
 
 ENCODE_SQL = """
 WITH RECURSIVE parts(word, ids, best) AS (
@@ -149,8 +149,8 @@ class WordCodec:
 
     def forget(self) -> None:
         """Bound the memory: the first words met, mostly the frequent ones, are kept to save time."""
-        for known in (self.known, self.known_after_space):
-            while len(known) > WORDS_KEPT // 2:
+        for known, other in ((self.known_after_space, self.known), (self.known, self.known_after_space)):
+            for _ in range(min(len(known) - WORDS_KEPT // 2, len(known) + len(other) - WORDS_KEPT)):
                 known.popitem()
 
 
