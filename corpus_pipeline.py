@@ -35,7 +35,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text that they decode to."""
-    return bpe.with_digests(bpe.encode_documents(docs))
+    # The workers of the earlier stages still hold memory, so these get less than those of a job of its own.
+    return bpe.with_digests(bpe.encode_documents(docs, words_kept=200_000, slice_bytes=1 << 20))
 
 
 STAGES = [

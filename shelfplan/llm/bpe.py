@@ -147,10 +147,10 @@ class WordCodec:
             if new:
                 known.update(zip(split, zip(new, self.decode(new))))
 
-    def forget(self) -> None:
+    def forget(self, words_kept: int) -> None:
         """Bound the memory: the first words met, mostly the frequent ones, are kept to save time."""
         for known, other in ((self.known_after_space, self.known), (self.known, self.known_after_space)):
-            for _ in range(min(len(known) - WORDS_KEPT // 2, len(known) + len(other) - WORDS_KEPT)):
+            for _ in range(min(len(known) - words_kept // 2, len(known) + len(other) - words_kept)):
                 known.popitem()
 
 
@@ -158,14 +158,14 @@ class WordCodec:
 BESIDE_SPACE = re.compile(r" \s|\s | $")
 
 
-def round_trip(codec: WordCodec, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+def round_trip(codec: WordCodec, texts: list[str], words_kept: int | None = None) -> Iterator[tuple[bytes, bytes]]:
     """Token ids of each text and the bytes that they decode to."""
     cut = [(codec.split(t), []) if BESIDE_SPACE.search(t) else ((w := t.split(" "))[:1], w[1:]) for t in texts]
     codec.learn(set().union(*(a for a, _ in cut)), set().union(*(b for _, b in cut)))
     for first, after_space in cut:
         ids, decoded = zip(*map(codec.known.__getitem__, first), *map(codec.known_after_space.__getitem__, after_space))
         yield b"".join(ids), b"".join(decoded)
-    codec.forget()
+    codec.forget(words_kept or WORDS_KEPT)
 
 
 @lru_cache(maxsize=1)
@@ -174,12 +174,13 @@ def _codec(vocabulary: bytes) -> WordCodec:
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", words_kept: int = WORDS_KEPT, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Rows (doc_id, ids, decoded), one per input row: token ids and the UTF-8 bytes they decode to.
 
     ``vocabulary_path`` names a rank file; by default the 50k vocabulary in the folder
     that the environment variable TOKENIZER_DIR names. A null or empty text has no
-    tokens. Ids may be null or repeat; other columns are not read.
+    tokens. Ids may be null or repeat; other columns are not read. Fewer ``words_kept`` and smaller
+    slices take less of a worker's memory and more time.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -188,8 +189,8 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, id_col
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary.value)
-        for rows in text_slices(batches, 1, SLICE_BYTES):
-            ids, decoded = zip(*round_trip(codec, [t or "" for t in rows.column(1).to_pylist()]))
+        for rows in text_slices(batches, 1, slice_bytes):
+            ids, decoded = zip(*round_trip(codec, [t or "" for t in rows.column(1).to_pylist()], words_kept))
             yield pa.RecordBatch.from_arrays([rows.column(0), _lists(list(ids)), pa.array(decoded, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 

@@ -42,3 +42,10 @@ def test_forgetting_words_changes_nothing(vocabulary, library, prose, monkeypatc
         text = prose(200)
         (ids, decoded), = bpe.round_trip(codec, [text])
         assert decoded == text.encode() and len(ids) == 4 * len(library.encode_ordinary(text))
+
+
+def test_words_after_a_space_take_the_room_that_others_leave():
+    codec = bpe.WordCodec.__new__(bpe.WordCodec)
+    codec.known, codec.known_after_space = {"a": (b"", b"")}, {str(i): (b"", b"") for i in range(20)}
+    codec.forget(10)
+    assert (len(codec.known), len(codec.known_after_space)) == (1, 9)
