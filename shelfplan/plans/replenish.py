@@ -50,7 +50,10 @@ def eligible_articles(master: DataFrame, min_price: float = 0.01) -> DataFrame:
              F.col("lead_time").alias("article_lead_time"))
 
 
-def window_sales(daily: DataFrame, counts: DataFrame, month: dt.date, months: int = 3) -> DataFrame:
+WINDOW_MONTHS = 3
+
+
+def window_sales(daily: DataFrame, counts: DataFrame, month: dt.date, months: int = WINDOW_MONTHS) -> DataFrame:
     """Per article-shop sums over the rolling window of ``months`` months ending with ``month``."""
     first = D.add_months(month, -(months - 1))
     last_day = D.add_months(month, 1) - dt.timedelta(days=1)
@@ -382,6 +385,7 @@ class ReplenishInputs:
         self.spark = spark
         self.t = Tables(spark, base)
         self.run_date = run_date
+        self._counted_from = self._counts = None
 
     @memoized
     def article_master(self):
@@ -410,9 +414,12 @@ class ReplenishInputs:
     def matches(self):
         return match_billing_to_orders(self.t.sales_extract, self.orders(), self.article_master())
 
-    @memoized
-    def counts(self):
-        return order_counts(self.matches())
+    def counts(self, first: dt.date) -> DataFrame:
+        """Orders fulfilled per article, shop and day from ``first`` on, stored for all windows that start no earlier."""
+        if self._counted_from is None or first < self._counted_from:
+            fulfilled = self.matches().filter((F.col("data_date") >= F.lit(first)) & (F.col("actual_sales_order_flag") == 1))
+            self._counted_from, self._counts = first, materialize(order_counts(fulfilled))
+        return self._counts
 
     @memoized
     def daily(self):
@@ -442,7 +449,7 @@ class ReplenishInputs:
         """
         stored = self.__dict__["_memo"].get(("daily", ()))
         daily = daily_sales(self.t.sales_extract, self.article_master()) if stored is None else stored
-        return window_sales(daily, self.counts(), month)
+        return window_sales(daily, self.counts(D.add_months(month, 1 - WINDOW_MONTHS)), month)
 
     @memoized
     def classes(self, tier: str, run_date=None):

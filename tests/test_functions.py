@@ -42,6 +42,12 @@ def test_dates(spark):
     assert D.add_months(dt.date(2024, 1, 31), 1) == dt.date(2024, 2, 29)
 
 
+def test_parse_date_takes_no_other_form(spark):
+    texts = ["2024-1-05", "2024-01-5T", "12024-1-05", "2023-02-30", "2024/01/05", " 2024-02-29 ", "0001-01-01"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, c string").orderBy("i")
+    assert [r[0] for r in df.select(C.parse_date("c")).collect()] == [None] * 5 + [dt.date(2024, 2, 29), dt.date(1, 1, 1)]
+
+
 def test_parse_date_is_lenient(spark):
     df = spark.createDataFrame([("2024-02-30",), (" 2024-01-05 ",), ("",), ("junk",)], "c string")
     assert [r[0] for r in df.select(C.parse_date("c")).collect()] == [None, dt.date(2024, 1, 5), None, None]

@@ -467,6 +467,16 @@ def test_classes_store_only_the_sales_of_their_window(spark, sf0001):
     assert ("window", (month,)) in ri._memo and ("daily", ()) not in ri._memo
 
 
+def test_order_counts_are_stored_from_the_first_window_on(spark, sf0001):
+    ri = R.ReplenishInputs(spark, sf0001)
+    first = dt.date(2024, 4, 1)
+    counts = ri.counts(first)
+    whole = S.order_counts(ri.matches()).filter((F.col("data_date") >= F.lit(first)) & (F.col("actual_sales_order_count") > 0))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, whole.collect())) != []
+    assert ri.counts(dt.date(2024, 5, 1)) is counts
+    assert ri.counts(dt.date(2024, 3, 1)).count() > counts.count()
+
+
 def test_order_quantity_rules(spark, sf001):
     ri = R.ReplenishInputs(spark, sf001)
     mm = ri.min_max("fc").select("article_code", "franchise_code", "min_qty", "max_qty", "safety_stock")
