@@ -379,10 +379,14 @@ def versioned_overrides(overrides: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- queries over a table folder
 
 class ReplenishInputs:
-    """Inputs of the replenishment jobs of one table folder, each computed once."""
+    """Inputs of the replenishment jobs of one table folder, each computed once.
 
-    def __init__(self, spark: SparkSession, base: str, run_date=RUN_DATE):
+    With ``store_matches`` the orders and their billing matches are stored too, for runs in which several steps read them.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, run_date=RUN_DATE, store_matches: bool = False):
         self.spark = spark
+        self.store_matches = store_matches
         self.t = Tables(spark, base)
         self.run_date = run_date
         self._counted_from = self._counts = None
@@ -408,11 +412,13 @@ class ReplenishInputs:
 
     @memoized(store=False)
     def orders(self):
-        return sales_orders_article(self.t.order_extract, self.article_master())
+        orders = sales_orders_article(self.t.order_extract, self.article_master())
+        return materialize(orders) if self.store_matches else orders
 
     @memoized(store=False)
     def matches(self):
-        return match_billing_to_orders(self.t.sales_extract, self.orders(), self.article_master())
+        matches = match_billing_to_orders(self.t.sales_extract, self.orders(), self.article_master())
+        return materialize(matches) if self.store_matches else matches
 
     def counts(self, first: dt.date) -> DataFrame:
         """Orders fulfilled per article, shop and day from ``first`` on, stored for all windows that start no earlier."""

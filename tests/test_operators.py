@@ -477,6 +477,13 @@ def test_order_counts_are_stored_from_the_first_window_on(spark, sf0001):
     assert ri.counts(dt.date(2024, 3, 1)).count() > counts.count()
 
 
+def test_whole_run_matches_billings_to_orders_once(spark, sf0001):
+    from shelfplan.plans import chain
+    run = chain.PlanningRun(spark, sf0001).replenish
+    assert not run.orders().select("data_date").inputFiles()
+    assert not run.matches().select("data_date").inputFiles()
+
+
 def test_order_quantity_rules(spark, sf001):
     ri = R.ReplenishInputs(spark, sf001)
     mm = ri.min_max("fc").select("article_code", "franchise_code", "min_qty", "max_qty", "safety_stock")
