@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -460,6 +461,15 @@ def test_reconciliation_sums_months_apart_from_the_report(spark, sf0001):
     assert max(in_a_row) == 2
 
 
+@pytest.mark.parametrize("query, keys", [
+    (RP.report_sales_week_month, ["start_of_week", "start_of_month"]), (RP.report_sales_weekly, ["start_of_week"])])
+def test_shops_of_a_busy_article_are_summed_in_many_tasks(spark, sf0001, query, keys):
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    dealt = ", ".join(rf"{k}#\d+" for k in ["article_code", "franchise_code", *keys])
+    sums = re.findall(rf"Aggregate\(keys=\[{dealt}\], functions=\[partial_.*\n(.*)", plan)
+    assert sums and all(re.search(rf"Exchange hashpartitioning\({dealt}, ", below) for below in sums)
+
+
 def test_classes_store_only_the_sales_of_their_window(spark, sf0001):
     ri = R.ReplenishInputs(spark, sf0001)
     assert ri.classes("rdc").count() and ri.classes("dc").count()
