@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 from statistics import NormalDist
 
 from shelfplan.functions import clean as C
 from shelfplan.functions import dates as D
 from shelfplan.functions.hashing import hash32, hash64
 from shelfplan.functions.stats import normal_quantile
+from shelfplan.plans import reports, sales
 
 
 def test_code_cleaning(spark):
@@ -48,6 +50,19 @@ def test_parse_date_takes_no_other_form(spark):
     assert [r[0] for r in df.select(C.parse_date("c")).collect()] == [None] * 5 + [dt.date(2024, 2, 29), dt.date(1, 1, 1)]
 
 
+def test_sales_scans_are_short_enough_to_be_compiled(spark, sf0001):
+    """Java leaves methods of more than 8,000 bytes uncompiled, which takes three times as long."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    for query in (sales.monthly_sales_category_query, reports.report_sales_monthly, sales.match_billing_to_orders_query):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            code = query(spark, sf0001)._jdf.queryExecution().explainString(mode)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000
+
+
 def test_parse_date_is_lenient(spark):
     df = spark.createDataFrame([("2024-02-30",), (" 2024-01-05 ",), ("",), ("junk",)], "c string")
     assert [r[0] for r in df.select(C.parse_date("c")).collect()] == [None, dt.date(2024, 1, 5), None, None]

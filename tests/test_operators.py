@@ -462,7 +462,8 @@ def test_reconciliation_sums_months_apart_from_the_report(spark, sf0001):
 
 
 @pytest.mark.parametrize("query, keys", [
-    (RP.report_sales_week_month, ["start_of_week", "start_of_month"]), (RP.report_sales_weekly, ["start_of_week"])])
+    (RP.report_sales_week_month, ["start_of_week", "start_of_month"]), (RP.report_sales_weekly, ["start_of_week"]),
+    (RP.report_sales_monthly, ["start_of_month"])])
 def test_shops_of_a_busy_article_are_summed_in_many_tasks(spark, sf0001, query, keys):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     dealt = ", ".join(rf"{k}#\d+" for k in ["article_code", "franchise_code", *keys])
