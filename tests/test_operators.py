@@ -23,6 +23,7 @@ from shelfplan.plans import reports as RP
 from shelfplan.plans import sales as S
 from shelfplan.plans import targets as T
 from shelfplan.plans.masters import article_master
+from shelfplan.plans.sales_history import rolling_statistics_query
 from shelfplan.sources.tables import Tables
 
 
@@ -463,7 +464,7 @@ def test_reconciliation_sums_months_apart_from_the_report(spark, sf0001):
 
 @pytest.mark.parametrize("query, keys", [
     (RP.report_sales_week_month, ["start_of_week", "start_of_month"]), (RP.report_sales_weekly, ["start_of_week"]),
-    (RP.report_sales_monthly, ["start_of_month"])])
+    (RP.report_sales_monthly, ["start_of_month"]), (rolling_statistics_query, ["month"])])
 def test_shops_of_a_busy_article_are_summed_in_many_tasks(spark, sf0001, query, keys):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     dealt = ", ".join(rf"{k}#\d+" for k in ["article_code", "franchise_code", *keys])
